@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import reports, suite
+from marquee.plans import activity, delivery, profiles, quality, reports, segments, suite
 from marquee.sources.storage import materialise
 from marquee.sources.tables import load_tables, read_table
 
@@ -54,3 +54,206 @@ def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     ratings, users, movies = load_tables(spark, folder)
     profile = materialise(suite.movie_profile(ratings, users))
     return suite.suite_from_profile(profile, movies)
+
+
+def _tables(spark: SparkSession, folder: str):
+    return load_tables(spark, folder)
+
+
+def top_by_every_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most-rated movies for every age band code present."""
+    return segments.top_by_every_age_band(*_tables(spark, folder))
+
+
+def top_by_every_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most-rated movies for each season (UTC)."""
+    return segments.top_by_every_season(*_tables(spark, folder))
+
+
+def top_by_every_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most-rated movies for every occupation code present."""
+    return segments.top_by_every_occupation(*_tables(spark, folder))
+
+
+def top_by_age_band_and_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most-rated movies for every (age band code, gender) pair present."""
+    return segments.top_by_age_band_and_gender(*_tables(spark, folder))
+
+
+def top_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most-rated movies per release decade."""
+    return segments.top_by_release_decade(*_tables(spark, folder))
+
+
+def top_by_rating_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most-rated movies per UTC calendar month of rating time."""
+    return segments.top_by_rating_month(*_tables(spark, folder))
+
+
+def genre_counts_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined ratings per season and listed genre."""
+    return segments.genre_counts_by_season(*_tables(spark, folder))
+
+
+def genre_counts_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined ratings per age band code and listed genre."""
+    return segments.genre_counts_by_age_band(*_tables(spark, folder))
+
+
+def occupation_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined ratings per occupation code and listed genre."""
+    return segments.occupation_genre_counts(*_tables(spark, folder))
+
+
+def age_band_mean_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Score count and mean per age band code and listed genre."""
+    return segments.age_band_mean_by_genre(*_tables(spark, folder))
+
+
+def genre_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined ratings per genre piece and movie, before any cut."""
+    return segments.genre_movie_counts(*_tables(spark, folder))
+
+
+def gender_split_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie, counts and mean scores from users of gender M and F."""
+    return segments.gender_split_per_movie(*_tables(spark, folder))
+
+
+def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, scores and mean for every rated movie."""
+    return segments.movie_rating_stats(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"))
+
+
+def top_rated_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-rated movies with more than 500 scores within each listed genre."""
+    return segments.top_rated_per_genre(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"))
+
+
+def ratings_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings rows per season (UTC), all years pooled."""
+    return segments.ratings_per_season(read_table(spark, folder, "ratings"))
+
+
+def enriched_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Joined ratings with decoded labels and season."""
+    return profiles.enriched_ratings(*_tables(spark, folder))
+
+
+def decode_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with decoded age band and occupation labels."""
+    return profiles.decode_user_profiles(read_table(spark, folder, "users"))
+
+
+def user_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: rows, scores, mean, distinct movies, first and last time."""
+    return activity.user_activity_stats(read_table(spark, folder, "ratings"))
+
+
+def most_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 users with the most ratings rows."""
+    return activity.most_active_users(read_table(spark, folder, "ratings"))
+
+
+def monthly_rating_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month: rows, distinct users and movies, mean score."""
+    return activity.monthly_rating_volume(read_table(spark, folder, "ratings"))
+
+
+def rating_histogram_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie: counts per star, out-of-range and missing scores."""
+    return activity.rating_histogram_per_movie(read_table(spark, folder, "ratings"))
+
+
+def rating_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per score value, null and out-of-range values included."""
+    return activity.rating_value_distribution(read_table(spark, folder, "ratings"))
+
+
+def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rating per (user, movie)."""
+    return activity.latest_rating_per_user_movie(read_table(spark, folder, "ratings"))
+
+
+def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows no rating refers to."""
+    return activity.unrated_movies(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"))
+
+
+def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings whose user or movie is missing."""
+    return quality.orphan_ratings(*_tables(spark, folder))
+
+
+def duplicate_user_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """User ids carried by more than one users row."""
+    return quality.duplicate_user_keys(read_table(spark, folder, "users"))
+
+
+def duplicate_movie_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie ids carried by more than one movies row."""
+    return quality.duplicate_movie_keys(read_table(spark, folder, "movies"))
+
+
+def repeated_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings rows occurring more than once."""
+    return quality.repeated_rating_rows(read_table(spark, folder, "ratings"))
+
+
+def invalid_rating_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings rows with a missing or out-of-range score."""
+    return quality.invalid_rating_values(read_table(spark, folder, "ratings"))
+
+
+def unknown_codes_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Users rows with unknown gender, age or occupation codes."""
+    return quality.unknown_codes_audit(read_table(spark, folder, "users"))
+
+
+def genre_vocabulary_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre pieces outside the 18 listed genres."""
+    return quality.genre_vocabulary_audit(read_table(spark, folder, "movies"))
+
+
+def title_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies rows with a defective title."""
+    return quality.title_anomalies(read_table(spark, folder, "movies"))
+
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every known defect across the four tables."""
+    return quality.data_quality_summary(*_tables(spark, folder), read_table(spark, folder, "landing_lines"))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_lines")
+
+
+def load_delivered_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of accepted delivered ratings lines."""
+    return delivery.load_delivered_ratings(_lines(spark, folder))
+
+
+def load_delivered_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of accepted delivered users lines."""
+    return delivery.load_delivered_users(_lines(spark, folder))
+
+
+def load_delivered_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of accepted delivered movies lines."""
+    return delivery.load_delivered_movies(_lines(spark, folder))
+
+
+def quarantine_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected delivered lines with their reason."""
+    return delivery.quarantine_delivered_lines(_lines(spark, folder))
+
+
+def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Inferred type of each field position of every delivered file."""
+    return delivery.infer_column_types(_lines(spark, folder))
+
+
+def report_suite_from_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The report suite for every delivered folder, labelled by folder."""
+    return delivery.report_suite_from_delivery(_lines(spark, folder))
