@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import activity, delivery, profiles, quality, reports, segments, suite
-from marquee.sources.storage import materialise
+from marquee.operators.graph import user_movie_components as _components
+from marquee.plans import activity, approximate, delivery, models, profiles, quality, reports, segments, suite
+from marquee.sources.storage import materialise, scratch_path
+from marquee.sources.tables import table_path
+from marquee.streaming import queries as streams
+from marquee.streaming.runner import read_stream
 from marquee.sources.tables import load_tables, read_table
 
 
@@ -257,3 +261,100 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
 def report_suite_from_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The report suite for every delivered folder, labelled by folder."""
     return delivery.report_suite_from_delivery(_lines(spark, folder))
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters per movie."""
+    return approximate.approx_distinct_raters_per_movie(read_table(spark, folder, "ratings"))
+
+
+def approx_median_rating_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median score per movie."""
+    return approximate.approx_median_rating_per_movie(read_table(spark, folder, "ratings"))
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies holding at least 1% of all ratings."""
+    return approximate.approx_heavy_hitter_movies(read_table(spark, folder, "ratings"))
+
+
+def approx_distinct_users_per_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters per (age band code, gender)."""
+    return approximate.approx_distinct_users_per_segment(*_tables(spark, folder))
+
+
+def user_movie_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected communities of users linked through movies they both rated."""
+    return _components(read_table(spark, folder, "ratings"))
+
+
+def rating_matrix_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """User and movie factor vectors learned with ALS."""
+    return models.rating_matrix_factors(read_table(spark, folder, "ratings"))
+
+
+def predict_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted scores of 2024 ratings from earlier ones."""
+    return models.predict_rating(*_tables(spark, folder))
+
+
+def _ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return read_stream(spark, table_path(folder, "ratings"), "ratings")
+
+
+def stream_daily_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per movie and UTC day, kept by a stream over the ratings."""
+    return streams.stream_daily_movie_counts(_ratings_stream(spark, folder), scratch_path(spark, "daily_counts"))
+
+
+def stream_dedup_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct ratings row once, from a stream."""
+    return streams.stream_dedup_ratings(_ratings_stream(spark, folder), scratch_path(spark, "dedup"))
+
+
+def stream_season_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts per season and movie."""
+    return streams.stream_season_counts(_ratings_stream(spark, folder), scratch_path(spark, "season_counts"))
+
+
+def stream_most_rated_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Running top 10 movies by ratings rows."""
+    return streams.stream_most_rated_running(_ratings_stream(spark, folder), scratch_path(spark, "most_rated"))
+
+
+def stream_top_rated_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-rated list kept up to date from a ratings stream."""
+    return streams.stream_top_rated_overall(
+        _ratings_stream(spark, folder), read_table(spark, folder, "movies"), scratch_path(spark, "top_rated")
+    )
+
+
+def stream_top_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-genre most-rated lists kept up to date from a ratings stream."""
+    return streams.stream_top_per_genre(
+        _ratings_stream(spark, folder),
+        read_table(spark, folder, "users"),
+        read_table(spark, folder, "movies"),
+        scratch_path(spark, "top_per_genre"),
+    )
+
+
+def stream_weekly_trending_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 movies per seven-day window sliding by a day."""
+    return streams.stream_weekly_trending_sliding(_ratings_stream(spark, folder), scratch_path(spark, "trending"))
+
+
+def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating sessions per user (gaps of at most 30 minutes)."""
+    return streams.stream_user_sessions(_ratings_stream(spark, folder), scratch_path(spark, "sessions"))
+
+
+def stream_late_rating_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts per movie that drop ratings later than the watermark allows."""
+    return streams.stream_late_rating_watermark(_ratings_stream(spark, folder), scratch_path(spark, "late"))
+
+
+def stream_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and rejected delivered lines per file, counted as they land."""
+    lines = read_stream(spark, table_path(folder, "landing_lines"), "landing_lines")
+    return streams.stream_landing_validation(lines, scratch_path(spark, "landing"))
