@@ -134,8 +134,8 @@ def write_delivery_reports(reports: DataFrame, out_dir: str) -> list[str]:
     """
     ranked = materialise(reports)
     folders = [r[0] for r in ranked.select("folder").distinct().orderBy("folder").collect()]
-    written = []
+    writes = []
     for folder in folders:
         part = ranked.where(F.col("folder") == F.lit(folder))
-        written += suite.write_suite(part, f"{out_dir.rstrip('/')}/{folder}")
-    return written
+        writes += suite.suite_writes(part, f"{out_dir.rstrip('/')}/{folder}")
+    return suite.run_writes(writes)

@@ -15,6 +15,7 @@ one job without mixing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ MALE = "top_movies_male_output"
 FEMALE = "top_movies_female_output"
 GENRE_PREFIX = "top_movies_genre_output_"
 
+# Report folders are written by this many concurrent jobs.
+WRITE_PARALLELISM = 8
+
 SUITE_COLUMNS = ["output", "position", "rank", "movie_id", "title", "avg_rating", "n_ratings"]
 
 # Column headers of the written report files.
@@ -196,17 +200,33 @@ def _file_columns(output: str) -> tuple[list[Column], list[Column]]:
     return [movie, title, F.col("n_ratings").alias(HEADER_COUNT)], [F.col("position")]
 
 
+def suite_writes(reports: DataFrame, out_dir: str, genres: Sequence[str] = GENRES) -> list[tuple[str, DataFrame, list, list]]:
+    """(path, rows, columns, order) of each of the 24 output folders of one suite."""
+    writes = []
+    for name in output_names(genres):
+        cols, order = _file_columns(name)
+        path = f"{out_dir.rstrip('/')}/{name}"
+        writes.append((path, reports.where(F.col("output") == F.lit(name)), cols, order))
+    return writes
+
+
+def run_writes(writes: list[tuple[str, DataFrame, list, list]], parallel: int = WRITE_PARALLELISM) -> list[str]:
+    """Run independent single-file writes as concurrent Spark jobs."""
+    def one(w: tuple[str, DataFrame, list, list]) -> str:
+        path, rows, cols, order = w
+        write_single_csv(rows, path, order=order, columns=cols)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(one, writes))
+
+
 def write_suite(reports: DataFrame, out_dir: str, genres: Sequence[str] = GENRES) -> list[str]:
     """Write the 24 outputs of one suite as single-file CSV folders under ``out_dir``.
 
     Every folder is overwritten, so a rerun after a stop leaves the same 24
     files; a genre without rows gets a header-only file. ``reports`` should be
-    materialised (checkpointed) first: each folder is one small write.
+    materialised (checkpointed) first: each folder is one small write, and the
+    writes run as concurrent jobs.
     """
-    written = []
-    for name in output_names(genres):
-        cols, order = _file_columns(name)
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_single_csv(reports.where(F.col("output") == F.lit(name)), path, order=order, columns=cols)
-        written.append(path)
-    return written
+    return run_writes(suite_writes(reports, out_dir, genres))

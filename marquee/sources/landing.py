@@ -41,30 +41,38 @@ def _integer_type(field: T.StructField) -> str | None:
     return name if name in ("bigint", "int") else None
 
 
-def _reason(body: Column, file_name: str) -> Column:
-    """First rejection reason of a line body of ``file_name``, null when accepted."""
+_BODY = "_body"
+_FIELDS = "_fields"
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the line body (one trailing CR dropped) and its '::' fields, computed once per line."""
+    return lines.withColumn(_BODY, strip_one_cr("line")).withColumn(_FIELDS, split_fields(F.col(_BODY)))
+
+
+def _reason(file_name: str) -> Column:
+    """First rejection reason of a prepared line of ``file_name``, null when accepted."""
     schema = DELIVERED_FILES[file_name]
-    fields = split_fields(body)
+    fields = F.col(_FIELDS)
     bad_integer = F.lit(False)
     for i, field in enumerate(schema.fields):
         type_name = _integer_type(field)
         if type_name is not None:
-            value = empty_to_null(F.get(fields, i))
-            bad_integer = bad_integer | (value.isNotNull() & ~is_integer_text(value, type_name))
+            value = F.get(fields, i)
+            bad_integer = bad_integer | ((value != "") & ~is_integer_text(value, type_name))
     return (
-        F.when(is_blank(body), F.lit("blank"))
+        F.when(is_blank(F.col(_BODY)), F.lit("blank"))
         .when(F.size(fields) != len(schema.fields), F.lit("field_count"))
         .when(bad_integer, F.lit("bad_integer"))
     )
 
 
-def line_reason(path: Column | str = "path", line: Column | str = "line") -> Column:
-    """Rejection reason of any delivered line, null when accepted or not a delivered file."""
-    path = F.col(path) if isinstance(path, str) else path
-    body = strip_one_cr(line)
+def _any_reason() -> Column:
+    """Rejection reason of a prepared line of any delivered file."""
+    path = F.col("path")
     out = F.lit(None).cast("string")
     for name in DELIVERED_FILES:
-        out = F.when(path.endswith("/" + name), _reason(body, name)).otherwise(out)
+        out = F.when(path.endswith("/" + name), _reason(name)).otherwise(out)
     return out
 
 
@@ -75,19 +83,15 @@ def parse_lines(lines: DataFrame, file_name: str) -> DataFrame:
     typed fields (null when rejected).
     """
     schema = DELIVERED_FILES[file_name]
-    picked = lines.where(F.col("path").endswith("/" + file_name))
-    body = strip_one_cr(F.col("line"))
-    fields = split_fields(body)
-    with_reason = picked.select(
-        "path", "line_no", "line", _reason(body, file_name).alias("reason"), fields.alias("_fields")
-    )
+    picked = with_fields(lines.where(F.col("path").endswith("/" + file_name)))
+    checked = picked.select("path", "line_no", "line", _reason(file_name).alias("reason"), _FIELDS)
     typed = []
     for i, field in enumerate(schema.fields):
-        value = empty_to_null(F.get(F.col("_fields"), i))
+        value = empty_to_null(F.get(F.col(_FIELDS), i))
         if _integer_type(field) is not None:
             value = value.try_cast(field.dataType)
         typed.append(F.when(F.col("reason").isNull(), value).alias(field.name))
-    return with_reason.select("path", "line_no", "line", "reason", *typed)
+    return checked.select("path", "line_no", "line", "reason", *typed)
 
 
 def accepted_rows(parsed: DataFrame, file_name: str) -> DataFrame:
@@ -103,7 +107,8 @@ def load_delivered(lines: DataFrame, file_name: str) -> DataFrame:
 
 def with_reason(lines: DataFrame) -> DataFrame:
     """Lines of the three delivered files with their rejection reason, in one scan."""
-    return lines.where(file_kind("path").isNotNull()).withColumn("reason", line_reason())
+    prepared = with_fields(lines.where(file_kind("path").isNotNull()))
+    return prepared.withColumn("reason", _any_reason()).drop(_BODY, _FIELDS)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from marquee.operators.joins import WEIGHT, weighted_genres, weighted_movies, we
 from marquee.operators.topk import count_order, top_k
 from marquee.plans.reports import DEFAULT_K, DEFAULT_THRESHOLD, rank_best_rated
 from marquee.schema import GENRES
-from marquee.sources.landing import file_kind, line_reason, parse_lines
+from marquee.sources.landing import file_kind, parse_lines, with_reason
 from marquee.streaming.runner import batches, latest_per_key, latest_snapshot, run
 
 DAY = "1 day"
@@ -232,7 +232,7 @@ def stream_landing_validation(lines: DataFrame, state_dir: str) -> DataFrame:
         .start()
     )
     counts = (
-        delivered.withColumn("reason", line_reason())
+        with_reason(delivered)
         .groupBy("path")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
