@@ -35,6 +35,7 @@ from marquee.plans.reports import (
 )
 from marquee.schema import GENRES
 from marquee.sources.sinks import write_single_csv
+from marquee.sources.storage import materialise
 
 BEST_RATED = "top_movies_all_time_output"
 AGE_BAND = "top_movies_age_group_output"
@@ -230,3 +231,31 @@ def write_suite(reports: DataFrame, out_dir: str, genres: Sequence[str] = GENRES
     writes run as concurrent jobs.
     """
     return run_writes(suite_writes(reports, out_dir, genres))
+
+
+def run_report_suite(
+    ratings: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    out_dir: str,
+    k: int = DEFAULT_K,
+    *,
+    threshold: int = DEFAULT_THRESHOLD,
+    age_code: int = DEFAULT_AGE_CODE,
+    season: str = DEFAULT_SEASON,
+    occupation_code: int = DEFAULT_OCCUPATION,
+    genres: Sequence[str] = GENRES,
+    tz: str = "UTC",
+) -> DataFrame:
+    """The whole job: one pass over the ratings, 24 CSV folders under ``out_dir``.
+
+    The per-movie profile and the ranked reports are checkpointed in the
+    session's checkpoint folder, so a lost executor never forces a re-read of
+    the ratings while the folders are written. Returns the reports.
+    """
+    profile = materialise(
+        movie_profile(ratings, users, age_code=age_code, season=season, occupation_code=occupation_code, tz=tz)
+    )
+    reports = materialise(suite_from_profile(profile, movies, k, threshold, genres))
+    write_suite(reports, out_dir, genres)
+    return reports
