@@ -50,6 +50,17 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn(_BODY, strip_one_cr("line")).withColumn(_FIELDS, split_fields(F.col(_BODY)))
 
 
+def _fenced(df: DataFrame) -> DataFrame:
+    """The same rows, with the columns produced by a one-row generator.
+
+    A filter on a parsed column (such as ``reason IS NULL``) would otherwise
+    be pushed below the projections with the whole parse inlined into it, so
+    every line would be split and checked twice; a filter cannot move below
+    a generator whose output it reads.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def _reason(file_name: str) -> Column:
     """First rejection reason of a prepared line of ``file_name``, null when accepted."""
     schema = DELIVERED_FILES[file_name]
@@ -91,7 +102,7 @@ def parse_lines(lines: DataFrame, file_name: str) -> DataFrame:
         if _integer_type(field) is not None:
             value = value.try_cast(field.dataType)
         typed.append(F.when(F.col("reason").isNull(), value).alias(field.name))
-    return checked.select("path", "line_no", "line", "reason", *typed)
+    return _fenced(checked.select("path", "line_no", "line", "reason", *typed))
 
 
 def accepted_rows(parsed: DataFrame, file_name: str) -> DataFrame:
@@ -108,7 +119,7 @@ def load_delivered(lines: DataFrame, file_name: str) -> DataFrame:
 def with_reason(lines: DataFrame) -> DataFrame:
     """Lines of the three delivered files with their rejection reason, in one scan."""
     prepared = with_fields(lines.where(file_kind("path").isNotNull()))
-    return prepared.withColumn("reason", _any_reason()).drop(_BODY, _FIELDS)
+    return _fenced(prepared.withColumn("reason", _any_reason()).drop(_BODY, _FIELDS))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
