@@ -24,7 +24,6 @@ from marquee.sources.landing import file_kind, parse_lines, with_reason
 from marquee.streaming.runner import batches, latest_per_key, latest_snapshot, run
 
 DAY = "1 day"
-WEEK = "7 days"
 SESSION_GAP_SECONDS = 1800
 TRENDING_K = 3
 LATE_DELAY = "7 days"
@@ -137,17 +136,28 @@ def genre_lists_from_counts(per_movie: DataFrame, movies: DataFrame, k: int) ->
 
 # Windows ----------------------------------------------------------------------------
 
+def weekly_windows_from_daily(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Counts per (window_start, movie) for windows of ``days`` days sliding by one day.
+
+    A day's count belongs to the windows starting on it and on the
+    ``days - 1`` days before, so the windows are summed from daily counts
+    instead of keeping one state entry per row and window.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_back")
+    spread = daily.select("window_start", "movie_id", "n_ratings", starts)
+    shifted = F.timestamp_seconds(F.unix_seconds("window_start") - F.col("_back") * F.lit(86400))
+    return spread.groupBy(shifted.alias("window_start"), "movie_id").agg(F.sum("n_ratings").alias("n_ratings"))
+
+
 def stream_weekly_trending_sliding(ratings: DataFrame, state_dir: str, k: int = TRENDING_K) -> DataFrame:
-    """Top movies in every seven-day window sliding by one day (UTC midnights)."""
-    counted = (
-        ratings.where(F.col("ts_epoch").isNotNull() & F.col("movie_id").isNotNull())
-        .groupBy(F.window(utc_instant("ts_epoch"), WEEK, DAY).alias("w"), "movie_id")
-        .agg(F.count(F.lit(1)).alias("n_ratings"))
-        .select(F.col("w.start").alias("window_start"), "movie_id", "n_ratings")
-    )
-    run(counted, state_dir, "update")
-    current = latest_per_key(ratings.sparkSession, state_dir, ["window_start", "movie_id"])
-    ranked = top_k(current, k, [F.col("n_ratings").desc(), F.col("movie_id").asc()], by=["window_start"])
+    """Top movies in every seven-day window sliding by one day (UTC midnights).
+
+    The stream keeps daily counts per movie; the seven-day windows are sums
+    of seven days, ranked per window.
+    """
+    daily = stream_daily_movie_counts(ratings, state_dir)
+    weekly = weekly_windows_from_daily(daily)
+    ranked = top_k(weekly, k, [F.col("n_ratings").desc(), F.col("movie_id").asc()], by=["window_start"])
     return ranked.select("window_start", "position", "movie_id", "n_ratings")
 
 
