@@ -20,3 +20,8 @@ def is_listed_genre(genre: Column | str, listed: tuple[str, ...] = GENRES) -> Co
     """True where ``genre`` equals one of ``listed`` exactly (case and blanks matter)."""
     genre = F.col(genre) if isinstance(genre, str) else genre
     return genre.isin(list(listed))
+
+
+def explode_genres(genres: Column | str, sep: str = GENRE_SEPARATOR) -> Column:
+    """One row per genre piece; a null genres value gives no row."""
+    return F.explode(split_genres(genres, sep))

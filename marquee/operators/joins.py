@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.genres import is_listed_genre, split_genres
+from marquee.functions.genres import explode_genres, is_listed_genre
 from marquee.schema import GENRES
 
 WEIGHT = "_w"
@@ -56,7 +56,7 @@ def weighted_genres(
     m = movies.where(F.col("movie_id").isNotNull())
     per_row = m.groupBy(*scope, "movie_id", "title", "genres").agg(F.count(F.lit(1)).alias("_rows"))
     pieces = per_row.select(
-        *scope, "movie_id", "title", "_rows", F.explode(split_genres("genres")).alias("genre")
+        *scope, "movie_id", "title", "_rows", explode_genres("genres").alias("genre")
     )
     if listed is not None:
         pieces = pieces.where(is_listed_genre("genre", tuple(listed)))

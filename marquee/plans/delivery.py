@@ -10,11 +10,12 @@ ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import is_decimal_text, is_integer_text, split_fields, strip_one_cr
 from marquee.plans import suite
+from marquee.sources.delimited import read_lines
 from marquee.sources.landing import folder_of, load_delivered, parse_lines, quarantine
 from marquee.sources.sinks import write_partitioned
 from marquee.sources.storage import materialise
@@ -139,3 +140,8 @@ def write_delivery_reports(reports: DataFrame, out_dir: str) -> list[str]:
         part = ranked.where(F.col("folder") == F.lit(folder))
         writes += suite.suite_writes(part, f"{out_dir.rstrip('/')}/{folder}")
     return suite.run_writes(writes)
+
+
+def infer_file_types(spark: SparkSession, path: str) -> DataFrame:
+    """Inferred type of each field position of the '::' text files at ``path``."""
+    return infer_column_types(read_lines(spark, path))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_single_csv(
@@ -39,3 +41,28 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
         .partitionBy(*keys)
         .parquet(path)
     )
+
+
+def write_per_key(
+    df: DataFrame,
+    key: str,
+    values: Sequence[str],
+    path_prefix: str,
+    order: Sequence[Column] = (),
+    columns: Sequence[Column] | None = None,
+    parallel: int = 8,
+) -> list[str]:
+    """Write ``<path_prefix><value>`` for every listed value, one CSV file each.
+
+    Unlike ``partitionBy``, every listed value gets a folder (header-only when
+    it has no rows), the key column stays in the file, and folder names are
+    the values as they are. ``df`` should be small and materialised; the
+    writes run as concurrent jobs.
+    """
+    def one(value: str) -> str:
+        path = f"{path_prefix}{value}"
+        write_single_csv(df.where(F.col(key) == F.lit(value)), path, order, columns)
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(one, values))
