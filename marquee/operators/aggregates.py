@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scores import format_score
 from marquee.operators.joins import WEIGHT, weighted_genres, weighted_movies, weighted_users
+from marquee.operators.skew import salted_join
 
 
 def _scaled(name: str, factor: str) -> Column:
@@ -80,7 +81,7 @@ def joined_counts(
     if rating_filter is not None:
         r = r.where(rating_filter)
     r = r.select("user_id", "movie_id", "rating", *[c.alias(n) for n, c in rating_attrs.items()])
-    ru = r.join(u, "user_id")
+    ru = salted_join(r, u, "user_id")
     keys = ["movie_id", *user_attrs, *rating_attrs]
     measures = [F.sum(WEIGHT).alias("n_ratings")]
     if with_scores:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import hot_keys, salted_join
 from marquee.sources.storage import materialise
 
 MAX_ROUNDS = 100
@@ -29,11 +30,19 @@ def user_movie_components(ratings: DataFrame, max_rounds: int = MAX_ROUNDS) -> D
         .distinct()
     )
     labels = materialise(users.select("user_id", F.col("user_id").alias("label")))
+    hot_users = materialise(hot_keys(edges, "user_id"))
+    hot_movies = materialise(hot_keys(edges, "movie_id"))
     for _ in range(max_rounds):
         movie_labels = (
-            edges.join(labels, "user_id").groupBy("movie_id").agg(F.min("label").alias("mlabel"))
+            salted_join(edges, labels, "user_id", hot=hot_users)
+            .groupBy("movie_id")
+            .agg(F.min("label").alias("mlabel"))
+        )
+        reached = (
+            salted_join(edges, movie_labels, "movie_id", hot=hot_movies)
+            .groupBy("user_id")
+            .agg(F.min("mlabel").alias("reached"))
         )
-        reached = edges.join(movie_labels, "movie_id").groupBy("user_id").agg(F.min("mlabel").alias("reached"))
         spread = labels.join(reached, "user_id", "left").select(
             "user_id", F.least("label", F.coalesce("reached", "label")).alias("label")
         )

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raise if none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+    """The session's shared checkpoint folder; raise if none is configured.
+
+    ``spark.checkpoint.dir`` is read first, then a folder set on the
+    SparkContext with ``setCheckpointDir``.
+    """
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
