@@ -41,5 +41,10 @@ def top_k(
     """
     check_k(k)
     fn = F.rank() if ties else F.row_number()
+    if not by and not ties:
+        # Keep the k first rows (each partition's k first, merged), then
+        # number those k rows in one small group.
+        limited = df.orderBy(*order).limit(k)
+        return limited.withColumn(rank_col, fn.over(Window.partitionBy(F.lit(0)).orderBy(*order)))
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, fn.over(w)).where(F.col(rank_col) <= F.lit(k))
