@@ -17,7 +17,7 @@ from marquee.functions.scores import format_score
 from marquee.functions.time import season_of, utc_instant
 from marquee.operators.aggregates import mean_of
 from marquee.operators.joins import WEIGHT, weighted_genres, weighted_movies, weighted_users
-from marquee.operators.topk import count_order, top_k
+from marquee.operators.topk import top_k
 from marquee.plans.reports import DEFAULT_K, DEFAULT_THRESHOLD, rank_best_rated
 from marquee.schema import GENRES
 from marquee.sources.landing import file_kind, parse_lines, with_reason
