@@ -358,3 +358,18 @@ def stream_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected delivered lines per file, counted as they land."""
     lines = read_stream(spark, table_path(folder, "landing_lines"), "landing_lines")
     return streams.stream_landing_validation(lines, scratch_path(spark, "landing"))
+
+
+def top_by_genre_and_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies ranked 10 or better per (season, listed genre), ties kept."""
+    return segments.top_by_genre_and_season(*_tables(spark, folder))
+
+
+def top_rated_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-rated movies with more than 500 joined scores within each age band code."""
+    return segments.top_rated_by_age_band(*_tables(spark, folder))
+
+
+def top_by_rating_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most-rated movies per UTC calendar year of rating time."""
+    return segments.top_by_rating_year(*_tables(spark, folder))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scores import format_score
 from marquee.functions.codes import decode_age_band, decode_occupation
-from marquee.functions.time import season_of, utc_month_start
+from marquee.functions.time import season_of, utc_date, utc_month_start
 from marquee.functions.titles import release_decade
 from marquee.operators.aggregates import joined_counts, mean_of, movie_score_stats
 from marquee.operators.joins import WEIGHT, weighted_genres
@@ -189,3 +189,48 @@ def ratings_per_season(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     """Ratings rows per season, all years pooled; a null time counts as Winter."""
     return ratings.groupBy(season_of("ts_epoch", tz).alias("season")).agg(F.count(F.lit(1)).alias("n_ratings"))
 
+
+
+def top_by_genre_and_season(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = DEFAULT_K, tz: str = "UTC"
+) -> DataFrame:
+    """For each season and listed genre, the movies ranked k or better by joined count, ties kept."""
+    counts = joined_counts(
+        ratings, users, movies, rating_attrs={"season": season_of("ts_epoch", tz)}, per_genre=True,
+        listed_genres=GENRES,
+    )
+    ranked = top_k(counts, check_k(k), [F.col("n_ratings").desc()], by=["season", "genre"], ties=True, rank_col="rank")
+    return ranked.select("season", "rank", "genre", "movie_id", "title", "n_ratings")
+
+
+def top_rated_by_age_band(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = DEFAULT_K, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Within each age band code, the best-rated movies with more than ``threshold`` joined scores."""
+    counts = joined_counts(
+        ratings, users, movies, user_attrs=["age_code"], user_filter=F.col("age_code").isNotNull(), with_scores=True
+    )
+    stats = counts.select(
+        "age_code",
+        "movie_id",
+        "title",
+        F.col("n_scores").alias("n_ratings"),
+        format_score(mean_of(F.col("score_sum"), F.col("n_scores"))).alias("avg_rating"),
+    )
+    ranked = rank_best_rated(stats, check_k(k), threshold, by=["age_code"])
+    return ranked.select(
+        "age_code", decode_age_band("age_code").alias("age_band"), "position", "movie_id", "title", "avg_rating",
+        "n_ratings",
+    )
+
+
+def top_by_rating_year(ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The k most-rated movies in each UTC calendar year of rating time."""
+    counts = joined_counts(
+        ratings,
+        users,
+        movies,
+        rating_attrs={"year": F.year(utc_date("ts_epoch"))},
+        rating_filter=F.col("ts_epoch").isNotNull(),
+    )
+    return _top_per(counts, ["year"], k).select("year", *COUNT_COLUMNS)
