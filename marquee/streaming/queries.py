@@ -89,13 +89,17 @@ def stream_most_rated_running(ratings: DataFrame, state_dir: str, k: int = DEFAU
 def stream_top_rated_overall(
     ratings: DataFrame, movies: DataFrame, state_dir: str, k: int = DEFAULT_K, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Best-rated list kept from running per-movie score counts and sums."""
+    """Best-rated list kept up to date from running per-movie score counts and sums.
+
+    The state holds one (count, sum) per movie; every micro-batch ranks the
+    current sums and writes the current list, so the latest batch's output
+    is always the list over everything seen so far.
+    """
     sums = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
         F.count("rating").alias("n_scores"), F.sum("rating").alias("score_sum")
     )
-    run(sums, state_dir, "update")
-    current = latest_per_key(ratings.sparkSession, state_dir, ["movie_id"])
-    return best_rated_from_sums(current, movies, k, threshold)
+    run(sums, state_dir, "complete", prepare=lambda batch: best_rated_from_sums(batch, movies, k, threshold))
+    return latest_snapshot(ratings.sparkSession, state_dir)
 
 
 def best_rated_from_sums(sums: DataFrame, movies: DataFrame, k: int, threshold: int) -> DataFrame:
@@ -112,18 +116,19 @@ def best_rated_from_sums(sums: DataFrame, movies: DataFrame, k: int, threshold:
 def stream_top_per_genre(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, state_dir: str, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Per-genre most-rated lists (ties kept) from running joined counts per movie.
+    """Per-genre most-rated lists (ties kept), kept up to date from running joined counts per movie.
 
     Each streamed rating joins the static per-user weights, so a user id
     carried by several users rows counts once per row, as in the batch report.
+    The state holds one count per movie; every micro-batch ranks the current
+    counts and writes the current lists.
     """
     joined = ratings.where(F.col("movie_id").isNotNull() & F.col("user_id").isNotNull()).join(
         weighted_users(users), "user_id"
     )
     sums = joined.groupBy("movie_id").agg(F.sum(WEIGHT).alias("n_joined"))
-    run(sums, state_dir, "update")
-    current = latest_per_key(ratings.sparkSession, state_dir, ["movie_id"])
-    return genre_lists_from_counts(current, movies, k)
+    run(sums, state_dir, "complete", prepare=lambda batch: genre_lists_from_counts(batch, movies, k))
+    return latest_snapshot(ratings.sparkSession, state_dir)
 
 
 def genre_lists_from_counts(per_movie: DataFrame, movies: DataFrame, k: int) -> DataFrame:

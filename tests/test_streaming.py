@@ -98,3 +98,30 @@ def test_season_counts_equal_batch_per_season(spark, data_root, scratch):
     batch = segments.ratings_per_season(ratings.where("movie_id IS NOT NULL"))
     per_season = got.groupBy("season").agg(F.sum("n_ratings").alias("n_ratings"))
     assert as_bag(per_season.collect()) == as_bag(batch.collect())
+
+
+def test_running_lists_resume_and_match_batch(spark, data_root, scratch):
+    from marquee.plans import reports
+
+    movies = read_table(spark, f"{data_root}/sf0.001", "movies")
+    users = read_table(spark, f"{data_root}/sf0.001", "users")
+
+    def genre_lists(stream, state):
+        return streams.stream_top_per_genre(stream, users, movies, state)
+
+    ratings, got = _run_in_two_steps(spark, data_root, scratch, genre_lists)
+    assert as_bag(got.collect()) == as_bag(reports.top_per_genre(ratings, users, movies).collect())
+
+
+def test_running_best_rated_resumes_and_matches_batch(spark, data_root, scratch):
+    from marquee.plans import reports
+
+    movies = read_table(spark, f"{data_root}/sf0.001", "movies")
+
+    def best(stream, state):
+        return streams.stream_top_rated_overall(stream, movies, state, threshold=30)
+
+    ratings, got = _run_in_two_steps(spark, data_root, scratch, best)
+    want = reports.top_rated_overall(ratings, movies, threshold=30)
+    assert got.count() > 0
+    assert as_bag(got.collect()) == as_bag(want.collect())
