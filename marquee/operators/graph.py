@@ -6,8 +6,9 @@ label of its raters, a user the least label of its movies. After each round
 the labels also jump one step (a user's label becomes its label's label), so
 long chains shrink geometrically instead of one hop per round. Each round's
 labels are checkpointed, so lineage stays short and a lost executor costs one
-round at most. Every step is a join or a min-aggregation; a movie rated by a
-third of all users is handled by partial aggregation and adaptive skew joins.
+round at most. Every step is a join or a min-aggregation. A movie rated by
+a third of all users, or a label shared by most users of a large component,
+is absorbed by partial aggregation and salted joins.
 """
 
 from __future__ import annotations
@@ -46,8 +47,9 @@ def user_movie_components(ratings: DataFrame, max_rounds: int = MAX_ROUNDS) -> D
         spread = labels.join(reached, "user_id", "left").select(
             "user_id", F.least("label", F.coalesce("reached", "label")).alias("label")
         )
+        # Most users of a large component share one label, so this join is salted.
         pointer = spread.select(F.col("user_id").alias("label"), F.col("label").alias("jump"))
-        jumped = spread.join(pointer, "label", "left").select(
+        jumped = salted_join(spread, pointer, "label", "left").select(
             "user_id", F.least("label", F.coalesce("jump", "label")).alias("label")
         )
         new_labels = materialise(jumped)
