@@ -9,8 +9,8 @@ user or movie holding a third of all rows would land in one task.
 finds the hot keys: each holds at least ``HOT_SHARE`` of the sampled rows,
 so there are at most ``1 / HOT_SHARE`` of them, and that list is the only
 thing broadcast. A hot key's large-side rows are spread over ``SALTS``
-partitions by a hash of the row, and the matching small-side row is repeated
-once per salt. Every other key joins as usual. Results are the same as the
+partitions by a hash of the row, and the matching small-side rows are
+repeated once per salt. Every other key joins as usual. Results are the same as the
 plain join; only the work per task changes.
 """
 
@@ -66,10 +66,13 @@ def salted_join(
 ) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` spread over ``SALTS`` tasks.
 
-    ``small`` must hold at most one row per key (an aggregated dimension), so
-    repeating a hot key's row per salt never duplicates a result. ``how`` is
-    one of inner, left, left_semi, left_anti. ``hot`` may pass keys found
-    earlier, for joins repeated over the same large table.
+    Each ``small`` row of a hot key is repeated once per salt and each
+    ``big`` row carries one salt, so every ``big`` row still meets every
+    matching ``small`` row exactly once: the result equals the plain join.
+    ``small`` should be the smaller side (an aggregated dimension), since its
+    hot rows are copied. ``how`` is one of inner, left, left_semi, left_anti.
+    ``hot`` may pass keys found earlier, for joins repeated over the same
+    large table.
     """
     keys = _keys(key)
     hot = hot_keys(big, keys) if hot is None else hot
