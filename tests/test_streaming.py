@@ -125,3 +125,26 @@ def test_running_best_rated_resumes_and_matches_batch(spark, data_root, scratch)
     want = reports.top_rated_overall(ratings, movies, threshold=30)
     assert got.count() > 0
     assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_sessions_stitch_across_midnights(spark):
+    from marquee.streaming.queries import session_pieces, stitch_sessions
+
+    day = 86400
+    # Made-up times: user 1 rates every 20 minutes across two midnights; user 2
+    # has several pieces a day, one of which continues into the next day;
+    # user 3 sits exactly on the gap boundaries; user 4 has negative times.
+    times = {
+        1: [day - 3 * 1200 + i * 1200 for i in range(2 * 72 + 6)],
+        2: [100, 5000, day - 600, day + 500, day + 9000, 2 * day - 10, 3 * day + 5],
+        3: [day - 1800, day, day + 1801, day + 3601, day + 3601],
+        4: [-day - 5, -day + 1700, -3, 1797, 5000],
+    }
+    # A made-up hot user with many rows spread over many days.
+    times[5] = [d * day + j * 600 for d in range(40) for j in range(30)]
+    rows = [(u, t) for u, ts in times.items() for t in ts]
+    ratings = spark.createDataFrame([(u, 1, 3, t) for u, t in rows], "user_id long, movie_id long, rating int, ts_epoch long")
+    got = stitch_sessions(session_pieces(ratings)).select(
+        "user_id", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "n_ratings"
+    )
+    assert as_bag(got.collect()) == as_bag(_sessions_by_hand(rows))
