@@ -47,9 +47,10 @@ def user_movie_components(ratings: DataFrame, max_rounds: int = MAX_ROUNDS) -> D
         spread = labels.join(reached, "user_id", "left").select(
             "user_id", F.least("label", F.coalesce("reached", "label")).alias("label")
         )
-        # Most users of a large component share one label, so this join is salted.
+        # Most users of a large component share one label, so this join is
+        # salted; hot labels come from the previous round's checkpointed labels.
         pointer = spread.select(F.col("user_id").alias("label"), F.col("label").alias("jump"))
-        jumped = salted_join(spread, pointer, "label", "left").select(
+        jumped = salted_join(spread, pointer, "label", "left", hot=hot_keys(labels, "label")).select(
             "user_id", F.least("label", F.coalesce("jump", "label")).alias("label")
         )
         new_labels = materialise(jumped)
