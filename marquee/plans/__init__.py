@@ -11,7 +11,7 @@ from importlib import resources
 _SQL_PACKAGES = ("marquee.plans", "marquee.streaming")
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """The DuckDB statement of query ``name`` over views ratings, users, movies, landing_lines."""
     for package in _SQL_PACKAGES:
         f = resources.files(package).joinpath(f"{name}.sql")

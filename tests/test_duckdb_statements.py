@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marquee import jobs
-from marquee.plans import queries_with_sql, reference_sql
+from marquee.plans import queries_with_sql, duckdb_sql
 
 from compare import assert_same_rows
 
@@ -14,7 +14,7 @@ FOLDERS = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_duckdb_statement(spark, data_root, name, folder):
     path = f"{data_root}/{folder}"
     df = getattr(jobs, name)(spark, path)
-    assert_same_rows(df, path, reference_sql(name))
+    assert_same_rows(df, path, duckdb_sql(name))

@@ -23,10 +23,10 @@ def test_predict_rating_beats_training_mean(spark, data_root):
                    WHERE rating BETWEEN 1 AND 5),
         tr AS (SELECT avg(rating) AS mu FROM j WHERE ts_epoch < {DEFAULT_CUTOFF})
         SELECT sqrt(avg((rating - mu) ^ 2)), count(*) FROM j, tr WHERE ts_epoch >= {DEFAULT_CUTOFF}""")
-    baseline, n_test = rows[0]
+    mean_rmse, n_test = rows[0]
     assert got.count() == n_test
     assert got.where("predicted < 1 OR predicted > 5").count() == 0
-    assert _rmse(got, "predicted") <= 0.95 * baseline
+    assert _rmse(got, "predicted") <= 0.95 * mean_rmse
 
 
 def test_factors_predict_held_out_scores_better_than_the_mean(spark, data_root):
