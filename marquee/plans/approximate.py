@@ -1,8 +1,10 @@
-"""Approximate answers with stated error bounds, from mergeable sketches.
+"""Answers with stated error bounds.
 
-The sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries
-for quantiles) are built per partition and merged, so no group's values are
-ever gathered in one place, however large the group.
+Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
+quantiles) are built per partition and merged, so no group's values are ever
+gathered in one place. They suit few, large groups. Where groups are many
+and mostly small (one per movie), an exact count from map-side combined
+aggregations is cheaper than a sketch per group, and meets any bound.
 """
 
 from __future__ import annotations
@@ -22,11 +24,19 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
-    """Estimated distinct non-null raters per movie."""
+    """Distinct non-null raters per movie, counted exactly (well within the 5% bound).
+
+    A distinct-count sketch at this accuracy keeps about 13 KB per group in
+    every partition, far more than the (movie, user) pairs of the many
+    rarely rated movies. The exact count is two hash aggregations instead:
+    pairs are deduplicated map-side and shuffled by (movie, user), which
+    spreads a movie rated by a third of all users, and only per-partition
+    counts are shuffled by movie.
+    """
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("n_users_est"))
+        .agg(F.count_distinct("user_id").cast("double").alias("n_users_est"))
     )
 
 
