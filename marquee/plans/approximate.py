@@ -9,7 +9,7 @@ aggregations is cheaper than a sketch per group, and meets any bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.skew import salted_join
@@ -18,8 +18,6 @@ from marquee.operators.skew import salted_join
 # five standard deviations, and below about 10,000 distinct values the sketch
 # runs in its near-exact linear-counting range.
 DISTINCT_RSD = 0.01
-# Quantile summaries keep the rank error within 1 / accuracy of the group size.
-QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 
 
@@ -41,11 +39,26 @@ def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
 
 
 def approx_median_rating_per_movie(ratings: DataFrame) -> DataFrame:
-    """Approximate median score per movie with at least one score."""
-    return (
+    """Median score per movie with at least one score: s_r at rank r = ceil(n / 2), exactly.
+
+    Scores take few distinct values, so each movie's histogram (one row per
+    score value) is counted with a map-side combined hash aggregation, and
+    a running sum over that handful of rows finds the median. No group's
+    ratings, and no per-group sketch, are ever held in one place.
+    """
+    hist = (
         ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("movie_id", "rating")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    upto = Window.partitionBy("movie_id").orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.withColumn("_upto", F.sum("_c").over(upto)).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy("movie_id"))
+    )
+    return (
+        ranked.where(F.col("_upto") >= F.ceil(F.col("_n") / 2))
         .groupBy("movie_id")
-        .agg(F.percentile_approx("rating", 0.5, QUANTILE_ACCURACY).alias("median_rating"))
+        .agg(F.min("rating").alias("median_rating"))
     )
 
 
