@@ -39,3 +39,21 @@ def test_factors_predict_held_out_scores_better_than_the_mean(spark, data_root):
     mean = train.agg(F.avg("rating")).first()[0]
     assert scored.count() > 0.9 * test.count()
     assert _rmse(scored, "score") < _rmse(scored.withColumn("m", F.lit(mean)), "m")
+
+
+def test_factors_keep_ids_beyond_32_bits(spark):
+    # Made-up ratings whose ids do not fit in 32 bits.
+    big = 2**40
+    rows = [(big + u, big + m, (u * m) % 5 + 1, 0) for u in range(20) for m in range(15) if (u + m) % 3]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts_epoch long")
+    factors = rating_matrix_factors(ratings, rank=3, max_iter=3)
+    ids = {(r.entity, r.id) for r in factors.collect()}
+    assert ids == {("user", big + u) for u in range(20)} | {("movie", big + m) for m in range(15)}
+
+
+def test_bias_model_without_training_rows(spark):
+    from marquee.operators.model import fit_biases
+
+    empty = spark.createDataFrame([], "user_id long, movie_id long, rating int")
+    mean, users, movies = fit_biases(empty)
+    assert mean == 3.0 and users.count() == 0 and movies.count() == 0
