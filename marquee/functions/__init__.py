@@ -1,0 +1 @@
+"""Column functions: scores, calendar fields in UTC, code labels, genres, titles and text fields."""

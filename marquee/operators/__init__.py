@@ -1,0 +1 @@
+"""Reusable DataFrame operators: weighted dimension joins, eager aggregation, top-k, salted joins, graph and models."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed state and idempotent micro-batch output."""
