@@ -4,7 +4,10 @@ Commands:
 
 - ``suite K INPUT OUTPUT``: read ratings.dat, users.dat and movies.dat from
   INPUT and write the 24 report folders under OUTPUT (``--parquet`` reads
-  ratings/users/movies.parquet instead; ``--encoding`` sets the text encoding).
+  ratings/users/movies.parquet instead; ``--encoding`` sets the text encoding;
+  ``--strict`` parses every line with the delivery rules and writes rejected
+  lines to OUTPUT/quarantine instead of letting the CSV reader pad or cut
+  them).
 - ``delivery TABLES OUTPUT``: parse the delivered lines of
   TABLES/landing_lines.parquet into typed tables and a quarantine under
   OUTPUT/tables, and write each delivery's 24 report folders under
@@ -22,7 +25,7 @@ from pyspark.sql import SparkSession
 
 from marquee import jobs
 from marquee.plans import delivery, suite
-from marquee.sources.delimited import read_dat_folder
+from marquee.sources.delimited import read_dat_folder, read_lines
 from marquee.sources.tables import load_tables, read_table
 
 
@@ -42,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     p_suite.add_argument("output")
     p_suite.add_argument("--parquet", action="store_true")
     p_suite.add_argument("--encoding", default="UTF-8")
+    p_suite.add_argument("--strict", action="store_true")
     p_delivery = sub.add_parser("delivery", help="typed tables, quarantine and reports of delivered lines")
     p_delivery.add_argument("tables")
     p_delivery.add_argument("output")
@@ -55,6 +59,16 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "suite":
         if args.parquet:
             ratings, users, movies = load_tables(spark, args.input)
+        elif args.strict:
+            lines = read_lines(spark, f"{args.input.rstrip('/')}/*.dat")
+            ratings, users, movies = (
+                delivery.load_delivered_ratings(lines).drop("path", "line_no"),
+                delivery.load_delivered_users(lines).drop("path", "line_no"),
+                delivery.load_delivered_movies(lines).drop("path", "line_no"),
+            )
+            delivery.quarantine_delivered_lines(lines).write.mode("overwrite").parquet(
+                f"{args.output.rstrip('/')}/quarantine"
+            )
         else:
             ratings, users, movies = read_dat_folder(spark, args.input, args.encoding)
         suite.run_report_suite(ratings, users, movies, args.output, args.k)

@@ -25,3 +25,17 @@ def test_query_writes_parquet(spark, data_root, scratch):
     out = os.path.join(scratch, "seasons")
     main(["query", "ratings_per_season", f"{data_root}/sf0.001", out])
     assert spark.read.parquet(out).count() == 4
+
+
+def test_strict_suite_quarantines_bad_lines(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    write_dat_folder(folder, encoding="utf-8")
+    # A made-up malformed line: a surplus field.
+    with open(os.path.join(folder, "ratings.dat"), "a", encoding="utf-8") as f:
+        f.write("1::10::5::951868800::extra\n")
+    out = os.path.join(scratch, "out")
+    main(["suite", "3", folder, out, "--strict"])
+    rejected = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.line_no, r.reason) for r in rejected] == [(15, "field_count")]
+    assert set(suite.output_names()) <= set(os.listdir(out))
