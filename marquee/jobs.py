@@ -373,3 +373,8 @@ def top_rated_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
 def top_by_rating_year(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 most-rated movies per UTC calendar year of rating time."""
     return segments.top_by_rating_year(*_tables(spark, folder))
+
+
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating sessions per user (gaps of at most 30 minutes), from the whole table."""
+    return activity.user_sessions(read_table(spark, folder, "ratings"))

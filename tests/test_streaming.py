@@ -128,7 +128,7 @@ def test_running_best_rated_resumes_and_matches_batch(spark, data_root, scratch)
 
 
 def test_sessions_stitch_across_midnights(spark):
-    from marquee.streaming.queries import session_pieces, stitch_sessions
+    from marquee.operators.sessions import session_pieces, stitch_sessions
 
     day = 86400
     # Made-up times: user 1 rates every 20 minutes across two midnights; user 2
