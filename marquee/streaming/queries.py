@@ -202,6 +202,15 @@ def stream_late_rating_watermark(ratings: DataFrame, state_dir: str, delay: str
 
 def _write_parsed(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Each file kind is parsed from the same micro-batch; keep it in
+        # memory for the three passes (a lost block is recomputed).
+        batch.persist()
+        try:
+            _write_kinds(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _write_kinds(batch: DataFrame, batch_id: int) -> None:
         for name in ("users.dat", "movies.dat", "ratings.dat"):
             parsed = parse_lines(batch, name)
             kind = name.removesuffix(".dat")

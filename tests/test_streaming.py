@@ -148,3 +148,17 @@ def test_sessions_stitch_across_midnights(spark):
         "user_id", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "n_ratings"
     )
     assert as_bag(got.collect()) == as_bag(_sessions_by_hand(rows))
+
+
+def test_landing_stream_writes_accepted_and_rejected_lines(spark, data_root, scratch):
+    from marquee.sources import landing
+
+    path = f"{data_root}/odd/landing_lines.parquet"
+    state = os.path.join(scratch, "landing")
+    counts = streams.stream_landing_validation(read_stream(spark, path, "landing_lines"), state)
+    lines = read_table(spark, f"{data_root}/odd", "landing_lines")
+    assert as_bag(counts.collect()) == as_bag(landing.validation_counts(lines).collect())
+    accepted = spark.read.parquet(f"{state}/parsed/out/ratings").drop("batch_id")
+    assert as_bag(accepted.collect()) == as_bag(landing.load_delivered(lines, "ratings.dat").collect())
+    rejected = spark.read.parquet(f"{state}/parsed/out/quarantine_movies").drop("batch_id")
+    assert rejected.count() == landing.quarantine(lines).where("path LIKE '%/movies.dat'").count()
