@@ -1,0 +1,12 @@
+"""User communities: users linked through movies they both rated."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marquee.operators.graph import user_movie_components as _components
+
+
+def user_movie_components(ratings: DataFrame) -> DataFrame:
+    """(user_id, component_id) per distinct non-null user id; the id is the component's least user id."""
+    return _components(ratings)
