@@ -47,7 +47,7 @@ FEMALE = "top_movies_female_output"
 GENRE_PREFIX = "top_movies_genre_output_"
 
 # Report folders are written by this many concurrent jobs.
-WRITE_PARALLELISM = 8
+WRITE_PARALLELISM = 24
 
 SUITE_COLUMNS = ["output", "position", "rank", "movie_id", "title", "avg_rating", "n_ratings"]
 
