@@ -80,7 +80,8 @@ def joined_counts(
     r = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     if rating_filter is not None:
         r = r.where(rating_filter)
-    r = r.select("user_id", "movie_id", "rating", *[c.alias(n) for n, c in rating_attrs.items()])
+    scores = ["rating"] if with_scores else []
+    r = r.select("user_id", "movie_id", *scores, *[c.alias(n) for n, c in rating_attrs.items()])
     ru = salted_join(r, u, "user_id")
     keys = ["movie_id", *user_attrs, *rating_attrs]
     measures = [F.sum(WEIGHT).alias("n_ratings")]

@@ -41,9 +41,13 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, folder, name):
 
 
 def test_scans_read_only_needed_columns(spark, folder):
-    df = jobs.top_by_age_band(spark, folder)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in text.replace("rating:int,", "") or "ts_epoch" not in text
+    import re
+
+    def ratings_schemas(df):
+        return set(re.findall(r"ratings.parquet\].*?ReadSchema: (struct<[^>]*>)", plan_of(df)))
+
+    assert ratings_schemas(jobs.top_by_age_band(spark, folder)) == {"struct<user_id:bigint,movie_id:bigint>"}
+    assert ratings_schemas(jobs.top_rated_overall(spark, folder)) == {"struct<movie_id:bigint,rating:int>"}
 
 
 def test_suite_reads_ratings_once(spark, folder):
