@@ -47,9 +47,10 @@ def hot_keys(
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     sample = df.select(*keys).where(not_null).sample(fraction=fraction, seed=SAMPLE_SEED)
-    total = sample.select(F.count(F.lit(1))).scalar()
     counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    bound = F.greatest(F.lit(share) * total, F.lit(MIN_SAMPLED_ROWS))
+    # The total comes from the same per-key counts, so both share one shuffle.
+    total = counts.select(F.sum("_n")).scalar()
+    bound = F.greatest(F.lit(share) * F.coalesce(total, F.lit(0)), F.lit(MIN_SAMPLED_ROWS))
     return counts.where(F.col("_n") >= bound).select(*keys)
 
 
