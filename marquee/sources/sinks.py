@@ -26,7 +26,15 @@ def write_single_csv(
         out = out.sortWithinPartitions(*order)
     if columns is not None:
         out = out.select(*columns)
-    out.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("emptyValue", "")
+        # Titles are written as they are: the CSV writer would trim blanks by default.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:

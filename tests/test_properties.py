@@ -52,3 +52,15 @@ def test_type_inference_over_text_files(spark, scratch):
     got = {r.position: (r.inferred_type, r.n_values) for r in infer_file_types(spark, path).collect()}
     assert got == {0: ("string", 15), 1: ("int", 15), 2: ("double", 14), 3: ("bigint", 14)}
     assert read_lines(spark, path).count() == 15
+
+
+def test_single_csv_round_trip_keeps_awkward_titles(spark, scratch):
+    from marquee.sources.sinks import write_single_csv
+
+    # Made-up titles with quotes, commas, padding, accents and a replacement character.
+    titles = ['"Harbor" Nights (1999)', "Ledger, The (2007)", "  Padded (2001) ", "Café Nuit (1992)", "Bad � (1990)", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "movie_id long, title string")
+    path = f"{scratch}/titles"
+    write_single_csv(df, path, order=[F.col("movie_id")])
+    back = spark.read.schema("movie_id long, title string").option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    assert [r.title for r in back.orderBy("movie_id").collect()] == titles
