@@ -102,3 +102,19 @@ def test_text_files_get_line_numbers(spark, scratch):
     rows = read_lines(spark, path).collect()
     assert sorted(r.line_no for r in rows) == list(range(1, 501))
     assert all(r.line.startswith(f"{r.line_no}::") for r in rows)
+
+
+def test_line_numbers_stay_in_order_across_input_splits(spark, scratch):
+    path = os.path.join(scratch, "big_ratings.dat")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("".join(f"{i}::{i % 97}::{i % 5 + 1}::{1000 + i}\n" for i in range(1, 20001)))
+    # Small splits so one file is read by many tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_lines(spark, path)
+        assert lines.rdd.getNumPartitions() > 4
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.line_no for r in rows) == list(range(1, 20001))
+    assert all(r.line.startswith(f"{r.line_no}::") for r in rows)
