@@ -131,25 +131,40 @@ def _shared_key_rows(df: DataFrame, key: str) -> DataFrame:
     return per_key.agg(F.sum(F.when(F.col("_rows") >= 2, F.col("_rows"))).alias("shared_key"))
 
 
+def _orphan_count(ratings: DataFrame, dimension: DataFrame, key: str, check: str) -> DataFrame:
+    """Ratings rows whose ``key`` is null or matches no ``dimension`` row.
+
+    Rows are counted per key first (map-side combined, so a key with a third
+    of all rows is one row per partition), and only those per-key counts meet
+    the distinct dimension keys.
+    """
+    per_key = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    known = _distinct_ids(dimension, key).withColumn("_known", F.lit(True))
+    matched = per_key.join(known, key, "left")
+    return matched.agg(
+        F.lit("ratings").alias("table_name"),
+        F.lit(check).alias("check"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("n"),
+    )
+
+
 def data_quality_summary(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, landing_lines: DataFrame
 ) -> DataFrame:
     """Counts of every known defect across the four tables, zero included."""
-    known_users = _distinct_ids(users, "user_id").withColumn("_u", F.lit(1))
-    known_movies = _distinct_ids(movies, "movie_id").withColumn("_m", F.lit(1))
-    r = salted_join(salted_join(ratings, known_users, "user_id", "left"), known_movies, "movie_id", "left")
     rating = F.col("rating")
     ratings_counts = _counts(
         "ratings",
         [
             ("rows", F.count(F.lit(1))),
-            ("orphan_user", F.count_if(F.col("_u").isNull())),
-            ("orphan_movie", F.count_if(F.col("_m").isNull())),
             ("null_rating", F.count_if(rating.isNull())),
             ("out_of_range_rating", F.count_if(rating.isNotNull() & ~rating.between(1, 5))),
             ("null_ts", F.count_if(F.col("ts_epoch").isNull())),
         ],
-        r,
+        ratings,
+    )
+    orphans = _orphan_count(ratings, users, "user_id", "orphan_user").unionByName(
+        _orphan_count(ratings, movies, "movie_id", "orphan_movie")
     )
     distinct_ratings = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     repeated = distinct_ratings.agg(
@@ -183,5 +198,5 @@ def data_quality_summary(
     rejected = quarantine(landing_lines).agg(
         F.lit("landing_lines").alias("table_name"), F.lit("rejected").alias("check"), F.count(F.lit(1)).alias("n")
     )
-    parts = [ratings_counts, repeated, users_counts, users_shared, movies_counts, movies_shared, lines_counts, rejected]
+    parts = [ratings_counts, orphans, repeated, users_counts, users_shared, movies_counts, movies_shared, lines_counts, rejected]
     return reduce(DataFrame.unionByName, parts)
