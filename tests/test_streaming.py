@@ -162,3 +162,28 @@ def test_landing_stream_writes_accepted_and_rejected_lines(spark, data_root, scr
     assert as_bag(accepted.collect()) == as_bag(landing.load_delivered(lines, "ratings.dat").collect())
     rejected = spark.read.parquet(f"{state}/parsed/out/quarantine_movies").drop("batch_id")
     assert rejected.count() == landing.quarantine(lines).where("path LIKE '%/movies.dat'").count()
+
+
+def test_watermark_drops_only_rows_later_than_the_delay(spark, scratch):
+    day = 86400
+    t = 1_700_000_000 - 1_700_000_000 % day
+    source = os.path.join(scratch, "late_source")
+    os.makedirs(source)
+    schema = "user_id long, movie_id long, rating int, ts_epoch long"
+
+    def add(name, rows):
+        out = os.path.join(scratch, name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(out)
+        shutil.copy(glob.glob(f"{out}/part-*.parquet")[0], f"{source}/{name}.parquet")
+
+    # Made-up arrivals: the first file moves the watermark to t - 7 days; the
+    # second brings one row a day late (kept) and one 30 days late (dropped).
+    add("a", [(1, 10, 4, t), (1, 11, 4, t + 60)])
+    state = os.path.join(scratch, "late_state")
+    streams.stream_late_rating_watermark(read_stream(spark, source, "ratings", max_files_per_trigger=1), state)
+    add("b", [(2, 10, 5, t - day), (3, 12, 5, t - 30 * day), (4, 10, 3, t + 20 * day)])
+    got = streams.stream_late_rating_watermark(read_stream(spark, source, "ratings", max_files_per_trigger=1), state)
+    windows = {(r.movie_id, r.n_ratings) for r in got.collect()}
+    assert (12, 1) not in windows
+    assert {(10, 1), (11, 1)} <= windows
+    assert got.where(F.col("movie_id") == 10).count() == 2
