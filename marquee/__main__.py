@@ -40,19 +40,19 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marquee")
     sub = parser.add_subparsers(dest="command", required=True)
     p_suite = sub.add_parser("suite", help="all six reports as 24 CSV folders")
-    p_suite.add_argument("k", type=int)
-    p_suite.add_argument("input")
-    p_suite.add_argument("output")
-    p_suite.add_argument("--parquet", action="store_true")
-    p_suite.add_argument("--encoding", default="UTF-8")
-    p_suite.add_argument("--strict", action="store_true")
+    p_suite.add_argument("k", type=int, help="list length (genre lists keep ties)")
+    p_suite.add_argument("input", help="folder with users.dat, movies.dat and ratings.dat")
+    p_suite.add_argument("output", help="folder for the 24 report folders")
+    p_suite.add_argument("--parquet", action="store_true", help="read ratings/users/movies.parquet instead")
+    p_suite.add_argument("--encoding", default="UTF-8", help="text encoding of the .dat files")
+    p_suite.add_argument("--strict", action="store_true", help="reject malformed lines into OUTPUT/quarantine")
     p_delivery = sub.add_parser("delivery", help="typed tables, quarantine and reports of delivered lines")
-    p_delivery.add_argument("tables")
-    p_delivery.add_argument("output")
+    p_delivery.add_argument("tables", help="folder with landing_lines.parquet")
+    p_delivery.add_argument("output", help="folder for tables/ and reports/")
     p_query = sub.add_parser("query", help="run one job and write its result as Parquet")
     p_query.add_argument("name", choices=_job_names())
-    p_query.add_argument("tables")
-    p_query.add_argument("output")
+    p_query.add_argument("tables", help="folder with the Parquet tables")
+    p_query.add_argument("output", help="Parquet output path")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"marquee-{args.command}").getOrCreate()
