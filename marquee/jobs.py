@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import activity, approximate, communities, delivery, models, profiles, quality, reports, segments, suite
+from marquee.operators import graph
+from marquee.plans import activity, approximate, delivery, models, profiles, quality, reports, segments, suite
 from marquee.sources.storage import materialise, scratch_path
 from marquee.sources.tables import table_path
 from marquee.streaming import queries as streams
@@ -284,7 +285,7 @@ def approx_distinct_users_per_segment(spark: SparkSession, folder: str) -> DataF
 
 def user_movie_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected communities of users linked through movies they both rated."""
-    return communities.user_movie_components(read_table(spark, folder, "ratings"))
+    return graph.user_movie_components(read_table(spark, folder, "ratings"))
 
 
 def rating_matrix_factors(spark: SparkSession, folder: str) -> DataFrame:

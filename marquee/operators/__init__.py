@@ -1 +1 @@
-"""Reusable DataFrame operators: weighted dimension joins, eager aggregation, top-k, salted joins, graph and models."""
+"""Reusable DataFrame operators: weighted dimension joins, eager aggregation, top-k, skew-proof joins, graph and models."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scores import format_score
 from marquee.operators.joins import WEIGHT, weighted_genres, weighted_movies, weighted_users
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import split_join
 
 
 def _scaled(name: str, factor: str) -> Column:
@@ -82,7 +82,7 @@ def joined_counts(
         r = r.where(rating_filter)
     scores = ["rating"] if with_scores else []
     r = r.select("user_id", "movie_id", *scores, *[c.alias(n) for n, c in rating_attrs.items()])
-    ru = salted_join(r, u, "user_id")
+    ru = split_join(r, u, "user_id")
     keys = ["movie_id", *user_attrs, *rating_attrs]
     measures = [F.sum(WEIGHT).alias("n_ratings")]
     if with_scores:

@@ -1,14 +1,13 @@
-"""Connected components of the user-movie rating graph.
+"""Connected components by alternating star contraction.
 
-Users and movies are nodes and every rating with both ids is an edge. Labels
-start as each user's own id and spread as minimums: a movie takes the least
-label of its raters, a user the least label of its movies. After each round
-the labels also jump one step (a user's label becomes its label's label), so
-long chains shrink geometrically instead of one hop per round. Each round's
-labels are checkpointed, so lineage stays short and a lost executor costs one
-round at most. Every step is a join or a min-aggregation. A movie rated by
-a third of all users, or a label shared by most users of a large component,
-is absorbed by partial aggregation and salted joins.
+Every round rewires the edges twice. First each node's larger neighbours are
+linked to the least node around it, then each node's smaller neighbours and
+the node itself are. Connectivity never changes, paths shrink geometrically
+whatever the order of the ids, and the edges settle as stars: one edge from
+every node to the least node of its component. Rounds run until nothing
+moves, and each is checkpointed, so lineage stays short and a lost executor
+costs one round at most. A node with very many neighbours is absorbed by
+partial aggregation and by joins that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -16,54 +15,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import hot_keys, salted_join
+from marquee.operators.skew import split_join
 from marquee.sources.storage import materialise
 
-MAX_ROUNDS = 100
 
-
-def user_movie_components(ratings: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(user_id, component_id) for every distinct non-null user id; the id is the least user id."""
-    users = ratings.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    edges = materialise(
-        ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-        .select("user_id", "movie_id")
+def _relink(edges: DataFrame) -> DataFrame:
+    """One round: ``edges`` (node, low) with node > low, rewired towards the least nodes."""
+    both = edges.unionByName(edges.select(F.col("low").alias("node"), F.col("node").alias("low")))
+    least = both.groupBy("node").agg(F.min("low").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    outward = (
+        split_join(both, least, "node")
+        .where(F.col("low") > F.col("node"))
+        .select(F.col("low").alias("node"), F.col("least").alias("low"))
         .distinct()
     )
-    labels = materialise(users.select("user_id", F.col("user_id").alias("label")))
-    hot_users = materialise(hot_keys(edges, "user_id"))
-    hot_movies = materialise(hot_keys(edges, "movie_id"))
-    for _ in range(max_rounds):
-        movie_labels = (
-            salted_join(edges, labels, "user_id", hot=hot_users)
-            .groupBy("movie_id")
-            .agg(F.min("label").alias("mlabel"))
-        )
-        reached = (
-            salted_join(edges, movie_labels, "movie_id", hot=hot_movies)
-            .groupBy("user_id")
-            .agg(F.min("mlabel").alias("reached"))
-        )
-        spread = labels.join(reached, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("reached", "label")).alias("label")
-        )
-        # Most users of a large component share one label, so this join is
-        # salted; hot labels come from the previous round's checkpointed labels.
-        pointer = spread.select(F.col("user_id").alias("label"), F.col("label").alias("jump"))
-        jumped = salted_join(spread, pointer, "label", "left", hot=hot_keys(labels, "label")).select(
-            "user_id", F.least("label", F.coalesce("jump", "label")).alias("label")
-        )
-        new_labels = materialise(jumped)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "user_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("user_id", F.col("label").alias("component_id"))
+    least = outward.groupBy("node").agg(F.min("low").alias("least"))
+    inward = split_join(outward, least, "node").select(
+        F.explode(
+            F.array(
+                F.struct(F.col("low").alias("node"), F.col("least").alias("low")),
+                F.struct(F.col("node"), F.col("least").alias("low")),
+            )
+        ).alias("edge")
+    )
+    return inward.select("edge.*").where(F.col("node") != F.col("low")).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges``, two columns of ids joined in pairs.
+
+    ``component`` is the least node that can be reached. Repeated edges,
+    either direction and edges from a node to itself are fine; pairs with a
+    null are ignored.
+    """
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    pairs = edges.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
+    pairs = materialise(pairs.distinct())
+    stars = pairs.where(F.col("node") != F.col("low"))
+    before = None
+    while (now := _state(stars)) != before:
+        before = now
+        stars = materialise(_relink(stars))
+    roots = pairs.select(F.explode(F.array("node", "low")).alias("node")).distinct()
+    return split_join(roots, stars, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
+
+
+def user_movie_components(ratings: DataFrame) -> DataFrame:
+    """(user_id, component_id) for every distinct non-null user id; the id is the least user id.
+
+    Users are linked when they rated the same movie. Each movie links its
+    raters to the least of them, which connects the same users as all pairs
+    would.
+    """
+    seen = ratings.where(F.col("user_id").isNotNull()).select("user_id", "movie_id").distinct()
+    first = seen.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min("user_id").alias("first_user"))
+    links = split_join(seen, first, "movie_id", "left").select("user_id", F.coalesce("first_user", "user_id"))
+    return connected_components(links).select(
+        F.col("node").alias("user_id"), F.col("component").alias("component_id")
+    )

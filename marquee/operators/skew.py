@@ -1,92 +1,31 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join partition only when both join inputs
-come straight from a shuffle. A large table joined to an aggregated
-dimension (one row per key, such as per-user weights) does not qualify, so a
-user or movie holding a third of all rows would land in one task.
-
-``salted_join`` handles such keys explicitly. A sample of the large side
-finds the hot keys: each holds at least ``HOT_SHARE`` of the sampled rows,
-so there are at most ``1 / HOT_SHARE`` of them, and that list is the only
-thing broadcast. A hot key's large-side rows are spread over ``SALTS``
-partitions by a hash of the row, and the matching small-side rows are
-repeated once per salt. Every other key joins as usual. Results are the same as the
-plain join; only the work per task changes.
+Adaptive execution splits a skewed join partition only when both inputs come
+straight from a shuffle made for that join. An aggregated side, such as
+per-user weights, is already partitioned by the key, so a plain join reuses
+that partitioning and cannot be split: a user holding a third of all ratings
+would land in one task.
+
+``split_join`` joins on one more column that is the same for every row of a
+key. The aggregated side's partitioning then no longer covers the join keys,
+Spark shuffles both inputs for the join, and adaptive execution splits the
+hot partitions (``skew=true`` in the final plan). The rows are those of the
+plain join. This relies on ``spark.sql.requireAllClusterKeysForCoPartition``
+being at its default, true.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the sampled rows.
-HOT_SHARE = 0.001
-# Sampled rows a key needs at least, so small inputs have no noise-driven hot keys.
-MIN_SAMPLED_ROWS = 20
-SAMPLE_FRACTION = 0.01
-SAMPLE_SEED = 17
-# Partitions a hot key's rows are spread over.
-SALTS = 64
-
-_HOT = "_hot"
-_SALT = "_salt"
-
-
-def _keys(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
-
-
-def hot_keys(
-    df: DataFrame, key: str | Sequence[str], share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION
-) -> DataFrame:
-    """Keys holding at least ``share`` of a sample of ``df``: at most ``1 / share`` rows."""
-    keys = _keys(key)
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    sample = df.select(*keys).where(not_null).sample(fraction=fraction, seed=SAMPLE_SEED)
-    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # The total comes from the same per-key counts, so both share one shuffle.
-    total = counts.select(F.sum("_n")).scalar()
-    bound = F.greatest(F.lit(share) * F.coalesce(total, F.lit(0)), F.lit(MIN_SAMPLED_ROWS))
-    return counts.where(F.col("_n") >= bound).select(*keys)
-
-
-def _salt_of(columns: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(SALTS)).cast("int")
-
+_EXTRA = "_even"
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str | Sequence[str],
-    how: str = "inner",
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` spread over ``SALTS`` tasks.
 
-    Each ``small`` row of a hot key is repeated once per salt and each
-    ``big`` row carries one salt, so every ``big`` row still meets every
-    matching ``small`` row exactly once: the result equals the plain join.
-    ``small`` should be the smaller side (an aggregated dimension), since its
-    hot rows are copied. ``how`` is one of inner, left, left_semi, left_anti.
-    ``hot`` may pass keys found earlier, for joins repeated over the same
-    large table.
-    """
-    keys = _keys(key)
-    hot = hot_keys(big, keys) if hot is None else hot
-    flags = F.broadcast(hot.select(*keys).withColumn(_HOT, F.lit(True)))
-    others = [c for c in big.columns if c not in keys]
-    big_salted = big.join(flags, keys, "left").select(
-        *big.columns,
-        F.when(F.col(_HOT), _salt_of(others or keys)).otherwise(F.lit(0)).alias(_SALT),
-    )
-    small_salted = small.join(flags, keys, "left").select(
-        *small.columns,
-        F.explode(
-            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-        ).alias(_SALT),
-    )
-    return big_salted.join(small_salted, [*keys, _SALT], how).drop(_SALT)
+def split_join(big: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``big.join(small, key, how)``, planned so that hot keys of ``big`` can be split."""
+    keys = [key] if isinstance(key, str) else list(key)
+    extra = F.pmod(F.hash(*keys), F.lit(1))
+    return big.withColumn(_EXTRA, extra).join(small.withColumn(_EXTRA, extra), [*keys, _EXTRA], how).drop(_EXTRA)

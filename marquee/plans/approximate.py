@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import split_join
 
 # Relative standard deviation of the distinct-count sketches: a 5% bound is
 # five standard deviations, and below about 10,000 distinct values the sketch
@@ -86,7 +86,7 @@ def approx_distinct_users_per_segment(ratings: DataFrame, users: DataFrame, movi
     """
     known_movies = movies.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
     pairs = ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).select("user_id", "movie_id")
-    raters = salted_join(pairs, known_movies, "movie_id", "left_semi").select("user_id").distinct()
+    raters = split_join(pairs, known_movies, "movie_id", "left_semi").select("user_id").distinct()
     segments = (
         users.where(F.col("user_id").isNotNull() & F.col("age_code").isNotNull() & F.col("gender").isNotNull())
         .select("user_id", "age_code", "gender")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.genres import is_listed_genre, split_genres
 from marquee.functions.titles import title_issues
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import split_join
 from marquee.schema import AGE_BANDS, GENDERS, OCCUPATIONS
 from marquee.sources.landing import quarantine
 
@@ -28,7 +28,7 @@ def orphan_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
     """Ratings rows (repeats kept) whose user or movie is missing; a null id matches nothing."""
     known_users = _distinct_ids(users, "user_id").withColumn("_user_known", F.lit(True))
     known_movies = _distinct_ids(movies, "movie_id").withColumn("_movie_known", F.lit(True))
-    flagged = salted_join(salted_join(ratings, known_users, "user_id", "left"), known_movies, "movie_id", "left")
+    flagged = split_join(split_join(ratings, known_users, "user_id", "left"), known_movies, "movie_id", "left")
     no_user = F.col("_user_known").isNull()
     no_movie = F.col("_movie_known").isNull()
     missing = (

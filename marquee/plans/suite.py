@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marquee.functions.time import check_season, season_of
 from marquee.operators.aggregates import mean_of
 from marquee.operators.joins import WEIGHT, weighted_genres, weighted_movies
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import split_join
 from marquee.operators.topk import check_k, count_order, top_k
 from marquee.functions.scores import format_score
 from marquee.plans.reports import (
@@ -92,7 +92,7 @@ def movie_profile(
     r = ratings.where(F.col("movie_id").isNotNull()).select(
         *scope, "user_id", "movie_id", "rating", (season_of("ts_epoch", tz) == F.lit(season)).alias("in_season")
     )
-    joined = salted_join(r, user_weights, [*scope, "user_id"], "left")
+    joined = split_join(r, user_weights, [*scope, "user_id"], "left")
 
     def total(c: Column) -> Column:
         return F.coalesce(F.sum(c), F.lit(0).cast("long"))

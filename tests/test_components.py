@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from marquee.operators.graph import user_movie_components
 from marquee.sources.tables import read_table
 
@@ -43,6 +47,20 @@ def test_chain_isolated_users_and_nulls(spark):
     _check(spark, ratings)
 
 
+def _chain(ids):
+    return [(u, m) for m, pair in enumerate(zip(ids, ids[1:])) for u in pair]
+
+
+@pytest.mark.parametrize("order", ["least at both ends", "random"])
+def test_long_chains_settle(spark, order):
+    # Made-up chains of 300 users, in orders where labels travel far.
+    ids = [1, *range(3, 301), 2]
+    if order == "random":
+        random.Random(5).shuffle(ids)
+    rows = [(u, m, 3, 0) for u, m in _chain(ids)]
+    _check(spark, spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts_epoch long"))
+
+
 def test_given_table(spark, data_root):
     _check(spark, read_table(spark, f"{data_root}/sf0.001", "ratings"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.aggregates import joined_counts
 from marquee.operators.joins import weighted_users
-from marquee.operators.skew import hot_keys, salted_join
+from marquee.operators.skew import split_join
 from marquee.plans import suite
 from marquee.sources.tables import load_tables
 
@@ -26,33 +26,37 @@ def skewed(spark, data_root):
     return hot, users, movies
 
 
-def test_hot_key_is_found(skewed):
-    ratings, _, _ = skewed
-    assert HOT_USER in {r.user_id for r in hot_keys(ratings, "user_id").collect()}
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(skewed, how):
+def test_split_join_equals_plain_join(skewed, how):
     ratings, users, _ = skewed
     small = weighted_users(users)
-    assert as_bag(salted_join(ratings, small, "user_id", how).collect()) == as_bag(
+    assert as_bag(split_join(ratings, small, "user_id", how).collect()) == as_bag(
         ratings.join(small, "user_id", how).collect()
     )
 
 
-def test_hot_user_rows_spread_over_partitions(spark, skewed):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_hot_user_is_split_over_tasks(spark, skewed, how):
     ratings, users, _ = skewed
-    # As at scale: the dimension is too large to broadcast, and partitions stay as planned.
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    # As at scale: the dimension is too large to broadcast and partitions exceed the threshold.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        joined = salted_join(ratings, weighted_users(users), "user_id")
-        parts = joined.where(F.col("user_id") == HOT_USER).select(F.spark_partition_id().alias("p")).distinct().count()
+        # Partitions are split between the outputs of several map tasks.
+        joined = split_join(ratings.repartition(8), weighted_users(users), "user_id", how)
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
     finally:
         for k in settings:
             spark.conf.unset(k)
-    assert parts >= 4
+    assert "skew=true" in plan
 
 
 def test_reports_on_skewed_input_match_the_plain_join(skewed):
