@@ -37,7 +37,9 @@ from marquee.sources.storage import materialise
 CLASSES = 64
 OWN_CLASS = 40
 END = b""  # No word is empty, so the end of a text can be one.
-SHARED_WORDS = 65_536
+# Words with at least this share of all tokens are sent to every task. There can
+# be no more than its inverse, and in practice there are far fewer.
+SHARED_SHARE = 1 / 400_000
 
 BUCKETS = 1 << 13
 # Which of the three classes before the next word each feature looks at.
@@ -177,7 +179,8 @@ def _average(pairs: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
             seen = sum(np.bincount(b, counts.sum(axis=1), BUCKETS) for b in buckets_of(history))
             yield pd.DataFrame({"seen": [seen.tobytes()], "weights": [new.tobytes()]})
 
-    parts = pairs.mapInPandas(improved, "seen binary, weights binary").collect()
+    # Few tasks, as each returns a whole table of weights; a history's rows stay together.
+    parts = pairs.coalesce(TASKS).mapInPandas(improved, "seen binary, weights binary").collect()
     shared.unpersist()
     total, seen = np.zeros(weights.shape), np.zeros((BUCKETS, 1))
     for part in parts:
@@ -215,7 +218,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     learned = docs.where(training)
     counts = materialise(count_words(learned))
-    frequent = counts.orderBy(F.col("n").desc(), "word").limit(SHARED_WORDS).toPandas()
+    seen = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.where(F.col("n") >= SHARED_SHARE * seen).toPandas().sort_values(["n", "word"], ascending=[False, True])
     vocabulary = dict(zip(map(bytes, frequent["word"]), frequent["n"]))
     classes = Classes(list(vocabulary))
     weights = train_classes(learned, classes)
