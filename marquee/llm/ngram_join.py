@@ -5,9 +5,10 @@ connect. The join finds every link between different groups without writing
 out pairs.
 
 1. Texts with equal shingle sets become one set.
-2. If two sets of similarity t link, the first 1 - t of either's shingles, in
-   an order common to all sets, holds a shared one. Only these shingles are
-   shuffled; sets that share one form a cluster of candidates.
+2. A few keys of each set, made from its least shingles under random orders,
+   bring candidates together: sets that share a key form a cluster. Two sets
+   that link share one all but surely (see ``shingles.band_keys``), while sets
+   that only have a passage in common hardly ever do.
 3. The sets of whole clusters meet in blocks of bounded size. A cluster larger
    than a block is dealt over several, and each pair of them meets once.
 4. In a block, each set searches the inverted lists of its shingles for sets
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marquee.llm.shingles import WORDS, set_digest, shingle_set
+from marquee.llm.shingles import WORDS, band_keys, set_digest, shingle_set
 from marquee.operators.graph import connected_components
 from marquee.operators.skew import split_join
 from marquee.sources.storage import materialise
@@ -102,15 +103,14 @@ class ListIndex:
             step *= 4
 
 
-def _summaries(words: int, percent: int):
+def _summaries(words: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Size, digest and first shingles of each text's set."""
+        """Size, digest and keys of each text's set."""
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch.text]
             n = [len(s) for s in sets]
-            first = [s[: k - -(-percent * k // 100) + 1] for s, k in zip(sets, n)]
             yield pd.DataFrame(
-                {"doc_id": batch.doc_id.astype("Int64"), "n_shingles": n, "node": pd.array([set_digest(s) for s in sets], "Int64"), "first": first}
+                {"doc_id": batch.doc_id.astype("Int64"), "n_shingles": n, "node": pd.array([set_digest(s) for s in sets], "Int64"), "keys": [band_keys(s) for s in sets]}
             )
 
     return summarise
@@ -144,14 +144,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialise(
         texts.mapInPandas(
-            _summaries(words, percent), "doc_id long, n_shingles long, node long, first array<long>"
+            _summaries(words), "doc_id long, n_shingles long, node long, keys array<long>"
         )
     )
-    distinct = sets.where("node is not null").dropDuplicates(["node"]).select("node", "first", "n_shingles")
-    # Each set links to the one before it in the list of a shingle.
-    lists = W.partitionBy("shingle").orderBy("node")
+    distinct = sets.where("node is not null").dropDuplicates(["node"]).select("node", "keys")
+    # Each set links to the one before it among those with the same key.
+    lists = W.partitionBy("key").orderBy("node")
     shared = (
-        distinct.select("node", F.explode("first").alias("shingle"))
+        distinct.select("node", F.explode("keys").alias("key"))
         .withColumn("before", F.lag("node").over(lists))
         .where(F.col("before").isNotNull())
         .select("node", "before")
