@@ -52,8 +52,8 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     codec = Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode("text").alias("ids"))
-    return encoded.withColumn("decoded", codec.decode("ids")).select(
+    encoded = docs.select("doc_id", "lang", "source", "text", codec.round_trip("text").alias("made"))
+    return encoded.select("doc_id", "lang", "source", "text", "made.*").select(
         "doc_id",
         "lang",
         "source",

@@ -43,7 +43,7 @@ LONG_CONTRACTIONS = ("re", "ve", "ll")
 FRESH, IN_LETTERS, IN_NUMBERS, IN_SIGNS, IN_WHITE, AFTER_SPACE, ONE_LEFT, TWO_LEFT = range(8)
 _BLOCK = 64
 _CHUNK = 1 << 20
-_CACHE = 1 << 19
+_CACHE = 1 << 18
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -319,7 +319,13 @@ class Codec:
             for batch in ids:
                 yield pd.Series([_pairs(name).offsets(x if x is not None else np.empty(0, int)) for x in batch], dtype=object)
 
-        self._encode, self._decode, self._offsets = encode, decode, offsets
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def round_trip(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for batch in texts:
+                ids = _pairs(name).encode([t or "" for t in batch])
+                yield pd.DataFrame({"ids": ids, "decoded": [_pairs(name).decode(x) for x in ids]})
+
+        self._encode, self._decode, self._offsets, self._round_trip = encode, decode, offsets, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of ``text`` (array<int>)."""
@@ -329,6 +335,10 @@ class Codec:
         """Bytes of ``ids`` (binary); those of whole texts are UTF-8."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Ids of ``text`` and the bytes that they decode to (ids, decoded), in one pass through Python."""
+        return self._round_trip(text)
+
     def offsets(self, ids: Column | str) -> Column:
         """Where each token starts in the text's UTF-8 bytes, then the text's length (array<long>)."""
         return self._offsets(ids)
@@ -336,8 +346,7 @@ class Codec:
 
 def round_trip_digests(docs: DataFrame, codec: Codec) -> DataFrame:
     """Per document: doc_id, n_tokens, and SHA-256 of its ids (decimal, joined by blanks) and of its decoded bytes."""
-    encoded = docs.select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select("doc_id", "ids", codec.decode("ids").alias("decoded")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("made")).select("doc_id", "made.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
