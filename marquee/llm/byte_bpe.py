@@ -44,6 +44,7 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_SIGNS, IN_WHITE, AFTER_SPACE, ONE_LEFT, TWO_LE
 _BLOCK = 64
 _CHUNK = 1 << 20
 _CACHE = 1 << 18
+_ROWS = 256
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -293,6 +294,13 @@ def _pairs(name: str) -> BytePairs:
     return BytePairs(read_ranks(SparkFiles.get(name)))
 
 
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in smaller batches, so that few results are in memory at a time."""
+    for batch in batches:
+        for at in range(0, max(len(batch), 1), _ROWS):
+            yield batch.iloc[at : at + _ROWS]
+
+
 class Codec:
     """Columns that encode and decode text by the ranks in a file that the driver can read.
 
@@ -306,22 +314,22 @@ class Codec:
 
         @F.pandas_udf("array<int>")
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for batch in texts:
+            for batch in _slices(texts):
                 yield pd.Series(_pairs(name).encode([t or "" for t in batch]), dtype=object)
 
         @F.pandas_udf("binary")
         def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for batch in ids:
+            for batch in _slices(ids):
                 yield pd.Series([_pairs(name).decode(x if x is not None else np.empty(0, int)) for x in batch], dtype=object)
 
         @F.pandas_udf("array<long>")
         def offsets(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for batch in ids:
+            for batch in _slices(ids):
                 yield pd.Series([_pairs(name).offsets(x if x is not None else np.empty(0, int)) for x in batch], dtype=object)
 
         @F.pandas_udf("ids array<int>, decoded binary")
         def round_trip(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for batch in texts:
+            for batch in _slices(texts):
                 ids = _pairs(name).encode([t or "" for t in batch])
                 yield pd.DataFrame({"ids": ids, "decoded": [_pairs(name).decode(x) for x in ids]})
 
