@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.parquet:
             ratings, users, movies = load_tables(spark, args.input)
         elif args.strict:
-            lines = read_lines(spark, f"{args.input.rstrip('/')}/*.dat")
+            lines = read_lines(spark, f"{args.input.rstrip('/')}/*.dat", args.encoding)
             ratings, users, movies = (
                 delivery.load_delivered_ratings(lines).drop("path", "line_no"),
                 delivery.load_delivered_users(lines).drop("path", "line_no"),

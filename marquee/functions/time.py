@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from marquee.schema import SEASONS
 
 _SECONDS_PER_DAY = 86400
+# Days after which the Gregorian calendar repeats.
+_CALENDAR_DAYS = 146_097
+# Timestamps count microseconds in 64 bits, so they end this many seconds from 1970.
+_LAST_INSTANT = (2**63 - 1) // 1_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -29,16 +33,26 @@ def local_time(epoch: Column | str, tz: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
+def _day_number(epoch: Column | str) -> Column:
+    """Whole days since 1970-01-01 in UTC, exact for every bigint."""
+    seconds, day = _col(epoch), F.lit(_SECONDS_PER_DAY)
+    return F.call_function("div", seconds, day) - (seconds % day < 0).cast("long")
+
+
+def _holds_instant(epoch: Column | str) -> Column:
+    return _col(epoch).between(-_LAST_INSTANT, _LAST_INSTANT)
+
+
 def utc_date(epoch: Column | str) -> Column:
-    """Calendar date in UTC of ``epoch`` seconds (negative epochs included)."""
-    days = F.floor(_col(epoch) / F.lit(_SECONDS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    """Calendar date in UTC of ``epoch`` seconds (negative epochs included); null if no timestamp can hold it."""
+    return F.when(_holds_instant(epoch), F.date_from_unix_date(_day_number(epoch).cast("int")))
 
 
 def month_of(epoch: Column | str, tz: str = "UTC") -> Column:
     """Month number 1-12 of ``epoch`` seconds read in ``tz``; null stays null."""
     if tz == "UTC":
-        return F.month(utc_date(epoch))
+        # The calendar repeats, so months are known however far away the year is.
+        return F.month(F.date_from_unix_date(F.pmod(_day_number(epoch), F.lit(_CALENDAR_DAYS)).cast("int")))
     return F.month(local_time(epoch, tz))
 
 
@@ -66,16 +80,11 @@ def check_season(season: str) -> str:
 
 
 def utc_instant(epoch: Column | str) -> Column:
-    """The instant (timestamp) of ``epoch`` seconds."""
-    return F.timestamp_seconds(_col(epoch))
+    """The instant (timestamp) of ``epoch`` seconds; null if no timestamp can hold it."""
+    return F.when(_holds_instant(epoch), F.timestamp_seconds(_col(epoch)))
 
 
 def utc_month_start(epoch: Column | str) -> Column:
     """First instant of the UTC calendar month holding ``epoch`` seconds."""
     first_day = F.trunc(utc_date(epoch), "MM")
     return F.timestamp_seconds(F.unix_date(first_day).cast("long") * F.lit(_SECONDS_PER_DAY))
-
-
-def utc_day_start(epoch: Column | str) -> Column:
-    """First instant of the UTC calendar day holding ``epoch`` seconds."""
-    return F.timestamp_seconds(F.unix_date(utc_date(epoch)).cast("long") * F.lit(_SECONDS_PER_DAY))

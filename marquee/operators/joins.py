@@ -63,12 +63,6 @@ def weighted_genres(
     return pieces.groupBy(*scope, "movie_id", "title", "genre").agg(F.sum("_rows").alias(WEIGHT))
 
 
-def join_items(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings with their movie's title and genres; unknown or null movie ids drop."""
-    m = movies.where(F.col("movie_id").isNotNull()).select("movie_id", "title", "genres")
-    return ratings.where(F.col("movie_id").isNotNull()).join(m, "movie_id")
-
-
 def join_star(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating paired with every matching users row and movies row.
 

@@ -13,8 +13,6 @@ Two readers:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,23 +48,20 @@ def read_dat_folder(
     return tuple(read_dat(spark, f"{base}/{DAT_FILES[t]}", t, encoding) for t in ("ratings", "users", "movies"))
 
 
-def name_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name the leading columns by position and leave the rest as they are."""
-    return df.withColumnsRenamed(dict(zip(df.columns, names)))
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 text lines of the files at ``path`` as (path, line_no, line).
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Text lines of the files at ``path`` as (path, line_no, line).
 
     Line numbers are computed without gathering a file in one place: each
     input split numbers its own lines, and a running sum of split sizes per
     file (one row per split) gives every split its offset.
     """
+    value = F.col("value")
+    line = value if encoding.upper() == "UTF-8" else F.decode(value.cast("binary"), encoding)
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
-        F.col("value").alias("line"),
+        line.alias("line"),
     )
     splits = raw.groupBy("path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -39,3 +39,12 @@ def test_strict_suite_quarantines_bad_lines(spark, scratch):
     rejected = spark.read.parquet(f"{out}/quarantine").collect()
     assert [(r.line_no, r.reason) for r in rejected] == [(15, "field_count")]
     assert set(suite.output_names()) <= set(os.listdir(out))
+
+
+def test_strict_suite_reads_the_given_encoding(spark, scratch):
+    # Made-up line with an accented title in Latin-1.
+    with open(f"{scratch}/movies.dat", "wb") as f:
+        f.write("1::Caf\xe9 (2001)::Drama\n".encode("latin-1"))
+    from marquee.sources.delimited import read_lines
+
+    assert [r.line for r in read_lines(spark, f"{scratch}/*.dat", "ISO-8859-1").collect()] == ["1::Caf\xe9 (2001)::Drama"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.codes import decode_age_band, decode_occupation
 from marquee.functions.scores import format_score, score_value
-from marquee.functions.time import month_of, season_of, utc_month_start
+from marquee.functions.time import month_of, season_of, utc_instant, utc_month_start
 from marquee.functions.titles import release_decade, release_year, title_issues
 
 
@@ -23,6 +23,16 @@ def test_season_boundaries_in_utc(spark):
     assert one(spark, month_of("t"), "t long", -1) == 12
 
 
+def test_times_beyond_any_timestamp(spark):
+    # 146097 days, after which the calendar repeats, added 730,000 times to a day in March.
+    far = 951868800 + 730_000 * 146_097 * 86400
+    assert one(spark, season_of("t"), "t long", far) == "Spring"
+    for ts in (far, 999999999999999999, 2**63 - 1, -(2**63)):
+        assert one(spark, month_of("t"), "t long", ts) in range(1, 13)
+        assert one(spark, utc_month_start("t"), "t long", ts) is None
+        assert one(spark, utc_instant("t"), "t long", ts) is None
+
+
 def test_month_start_is_an_instant(spark):
     got = spark.createDataFrame([(951868799,)], "t long").select(F.unix_seconds(utc_month_start("t"))).first()[0]
     assert got == 949363200
