@@ -17,7 +17,7 @@ from marquee.functions.text import is_decimal_text, is_integer_text, split_field
 from marquee.plans import suite
 from marquee.sources.delimited import read_lines
 from marquee.sources.landing import folder_of, load_delivered, parse_lines, quarantine
-from marquee.sources.sinks import write_partitioned
+from marquee.sources.sinks import replace_partitions
 from marquee.sources.storage import materialise
 
 SUITE_SCOPE = ["folder"]
@@ -48,21 +48,23 @@ def store_delivery(lines: DataFrame, out_dir: str) -> dict[str, str]:
 
     Each file kind is parsed once; accepted rows go to ``<out_dir>/<kind>``
     and rejected lines to ``<out_dir>/quarantine``. A rerun of a delivery
-    replaces that folder's partitions instead of adding copies.
+    replaces that folder's partitions, also where it has no rows any more.
     """
     written = {}
     rejected = []
+    folders = []
     for file_name in ("users.dat", "movies.dat", "ratings.dat"):
         parsed = materialise(parse_lines(lines, file_name).withColumn("folder", folder_of("path")))
         kind = file_name.removesuffix(".dat")
         accepted = parsed.where(F.col("reason").isNull()).drop("line", "reason")
         path = f"{out_dir.rstrip('/')}/{kind}"
-        write_partitioned(accepted, path, ["folder"])
+        folders.append(parsed.select("folder").distinct())
+        replace_partitions(accepted, path, "folder", folders[-1])
         written[kind] = path
         rejected.append(parsed.where(F.col("reason").isNotNull()).select("folder", "path", "line_no", "line", "reason"))
     q = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
     written["quarantine"] = f"{out_dir.rstrip('/')}/quarantine"
-    write_partitioned(q, written["quarantine"], ["folder"])
+    replace_partitions(q, written["quarantine"], "folder", folders[0].union(folders[1]).union(folders[2]))
     return written
 
 

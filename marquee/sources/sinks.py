@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,21 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     )
 
 
+def replace_partitions(df: DataFrame, path: str, key: str, values: DataFrame) -> None:
+    """Replace the partition under ``path`` of every ``key`` in ``values`` by its rows of ``df``.
+
+    A key without rows in ``df`` is left with an empty partition if it had one.
+    """
+    write_partitioned(df, path, [key])
+    emptied = values.select(key).distinct().join(df.select(key).distinct(), key, "left_anti")
+    held = df.sparkSession.read.schema(df.schema).parquet(path)
+    partition = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_partition")
+    # One row per delivery that lost all its rows; file paths come as encoded URIs.
+    old = held.select(key, partition).distinct().join(emptied, key, "left_semi")
+    for row in old.toLocalIterator():
+        df.drop(key).limit(0).write.mode("overwrite").parquet(unquote(row["_partition"]))
+
+
 def write_per_key(
     df: DataFrame,
     key: str,

@@ -88,6 +88,21 @@ def test_store_delivery_rerun_replaces_rows(spark, scratch):
     assert spark.read.parquet(f"{out}/movies").count() == 2
 
 
+def test_corrected_delivery_leaves_no_old_rows(spark, scratch):
+    out = os.path.join(scratch, "tables")
+
+    def deliver(line):
+        # A made-up delivery of one line.
+        rows = [("in/d 1/users.dat", 1, line)]
+        delivery.store_delivery(spark.createDataFrame(rows, "path string, line_no long, line string"), out)
+        stored = spark.read.schema("line_no long, folder string")
+        return [stored.parquet(f"{out}/{name}").count() for name in ("users", "quarantine")]
+
+    assert deliver("1::F::18::4::01234") == [1, 0]
+    assert deliver("one::F::18::4::01234") == [0, 1]
+    assert deliver("1::F::18::4::01234") == [1, 0]
+
+
 def test_folder_is_the_path_up_to_the_last_slash(spark):
     from pyspark.sql import functions as F
 
