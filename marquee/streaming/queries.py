@@ -183,13 +183,18 @@ def stream_late_rating_watermark(ratings: DataFrame, state_dir: str, delay: str
 
     Windows are emitted once the watermark passes their end (append mode),
     and a window's count never changes after that. The watermark follows the
-    largest event time seen, so implausible future times move it on.
+    largest event time seen, so ratings from the future, which would push it
+    past all others, are kept apart under ``<state_dir>/ahead``.
     """
     timed = ratings.where(F.col("ts_epoch").isNotNull() & F.col("movie_id").isNotNull()).withColumn(
         "event_time", utc_instant("ts_epoch")
     )
+    # Within a micro-batch this is its start, also when the batch is run again.
+    happened = F.coalesce(F.col("event_time") <= F.current_timestamp(), F.lit(False))
+    run(timed.where(~happened).drop("event_time"), f"{state_dir}/ahead", "append")
     counted = (
-        timed.withWatermark("event_time", delay)
+        timed.where(happened)
+        .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", DAY).alias("w"), "movie_id")
         .agg(F.count(F.lit(1)).alias("n_ratings"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "movie_id", "n_ratings")

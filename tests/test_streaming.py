@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.plans import segments
 from marquee.sources.tables import read_table
 from marquee.streaming import queries as streams
-from marquee.streaming.runner import read_stream
+from marquee.streaming.runner import batches, read_stream
 
 from compare import as_bag
 
@@ -178,7 +178,8 @@ def test_watermark_drops_only_rows_later_than_the_delay(spark, scratch):
 
     # Made-up arrivals: the first file moves the watermark to t - 7 days; the
     # second brings one row a day late (kept) and one 30 days late (dropped).
-    add("a", [(1, 10, 4, t), (1, 11, 4, t + 60)])
+    # A time in the year 5138 does not move it.
+    add("a", [(1, 10, 4, t), (1, 11, 4, t + 60), (9, 13, 4, 99_999_999_999)])
     state = os.path.join(scratch, "late_state")
     streams.stream_late_rating_watermark(read_stream(spark, source, "ratings", max_files_per_trigger=1), state)
     add("b", [(2, 10, 5, t - day), (3, 12, 5, t - 30 * day), (4, 10, 3, t + 20 * day)])
@@ -187,3 +188,4 @@ def test_watermark_drops_only_rows_later_than_the_delay(spark, scratch):
     assert (12, 1) not in windows
     assert {(10, 1), (11, 1)} <= windows
     assert got.where(F.col("movie_id") == 10).count() == 2
+    assert [r.movie_id for r in batches(spark, f"{state}/ahead").collect()] == [13]
