@@ -84,7 +84,11 @@ def utc_instant(epoch: Column | str) -> Column:
     return F.when(_holds_instant(epoch), F.timestamp_seconds(_col(epoch)))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """First instant (timestamp) of a UTC calendar date."""
+    return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * F.lit(_SECONDS_PER_DAY))
+
+
 def utc_month_start(epoch: Column | str) -> Column:
     """First instant of the UTC calendar month holding ``epoch`` seconds."""
-    first_day = F.trunc(utc_date(epoch), "MM")
-    return F.timestamp_seconds(F.unix_date(first_day).cast("long") * F.lit(_SECONDS_PER_DAY))
+    return utc_midnight(F.trunc(utc_date(epoch), "MM"))

@@ -84,6 +84,16 @@ def top_by_age_band_and_gender(spark: SparkSession, folder: str) -> DataFrame:
     return segments.top_by_age_band_and_gender(*_tables(spark, folder))
 
 
+def top_by_age_band_every_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most-rated movies for every (age band code, season) pair (UTC)."""
+    return segments.top_by_age_band_every_season(*_tables(spark, folder))
+
+
+def signature_movies_per_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 movies that each gender, age band and occupation prefers most compared with everyone."""
+    return segments.signature_movies_per_segment(*_tables(spark, folder))
+
+
 def top_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 most-rated movies per release decade."""
     return segments.top_by_release_decade(*_tables(spark, folder))
@@ -378,3 +388,8 @@ def top_by_rating_year(spark: SparkSession, folder: str) -> DataFrame:
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Rating sessions per user (gaps of at most 30 minutes), from the whole table."""
     return activity.user_sessions(read_table(spark, folder, "ratings"))
+
+
+def user_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Users of each starting month who still rate some months later."""
+    return activity.user_retention_by_cohort(read_table(spark, folder, "ratings"))

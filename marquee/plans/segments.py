@@ -9,7 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.scores import format_score
@@ -21,6 +21,9 @@ from marquee.operators.joins import WEIGHT, weighted_genres
 from marquee.operators.topk import check_k, count_order, top_k
 from marquee.plans.reports import COUNT_COLUMNS, DEFAULT_K, DEFAULT_THRESHOLD, rank_best_rated
 from marquee.schema import GENRES
+from marquee.sources.storage import materialise
+
+SEGMENT_ATTRIBUTES = ["gender", "age_code", "occupation_code"]
 
 
 def _top_per(counts: DataFrame, by: list[str], k: int) -> DataFrame:
@@ -67,6 +70,66 @@ def top_by_age_band_and_gender(
     return _top_per(counts, ["age_code", "gender"], k).select("age_code", "gender", *COUNT_COLUMNS)
 
 
+def top_by_age_band_every_season(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = DEFAULT_K, tz: str = "UTC"
+) -> DataFrame:
+    """The k most-rated movies for every (age band code, season) pair present, all years pooled."""
+    counts = joined_counts(
+        ratings,
+        users,
+        movies,
+        user_attrs=["age_code"],
+        user_filter=F.col("age_code").isNotNull(),
+        rating_attrs={"season": season_of("ts_epoch", tz)},
+    )
+    return _top_per(counts, ["age_code", "season"], k).select("age_code", "season", *COUNT_COLUMNS)
+
+
+def signature_movies_per_segment(
+    ratings: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    k: int = DEFAULT_K,
+    threshold: int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """The k movies that each audience segment prefers most compared with everyone.
+
+    A segment is one value of gender, age band or occupation code. ``lift`` is
+    the segment's share of a movie's joined ratings over its share of all
+    joined ratings; only movies with more than ``threshold`` joined ratings
+    take part.
+    """
+    counts = joined_counts(ratings, users, movies, user_attrs=SEGMENT_ATTRIBUTES)
+    values = [F.col(name).cast("string").alias(name) for name in SEGMENT_ATTRIBUTES]
+    per_value = (
+        counts.select("movie_id", "title", "n_ratings", *values)
+        .unpivot(["movie_id", "title", "n_ratings"], SEGMENT_ATTRIBUTES, "attribute", "value")
+        .groupBy("attribute", "value", "movie_id", "title")
+        .agg(F.sum("n_ratings").alias("n_segment"))
+    )
+    # Read twice below: for the segments' sizes and for the movies.
+    per_value = materialise(per_value)
+    # Every joined rating has one value, null included, of each attribute.
+    sizes = (
+        per_value.groupBy("attribute", "value")
+        .agg(F.sum("n_segment").alias("_size"))
+        .withColumn("_all", F.sum("_size").over(Window.partitionBy("attribute")))
+    )
+    n_movie = F.sum("n_segment").over(Window.partitionBy("attribute", "movie_id", "title"))
+    shares = (
+        per_value.withColumn("_movie", n_movie)
+        .where((F.col("_movie") > threshold) & F.col("value").isNotNull())
+        .withColumn("_share", F.col("n_segment") / F.col("_movie"))
+    )
+    # Within a segment the share orders as the lift does, and equal fractions stay equal.
+    order = [F.col("_share").desc(), F.col("n_segment").desc(), F.col("title").asc_nulls_first(), F.col("movie_id").asc()]
+    best = top_k(shares, check_k(k), order, by=["attribute", "value"])
+    lift = F.col("_share") / (F.col("_size") / F.col("_all"))
+    return best.join(sizes, ["attribute", "value"]).select(
+        "attribute", "value", "position", "movie_id", "title", "n_segment", lift.alias("lift")
+    )
+
+
 def top_by_release_decade(ratings: DataFrame, users: DataFrame, movies: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The k most-rated movies per release decade read from a final '(YYYY)' in the title."""
     counts = joined_counts(ratings, users, movies).withColumn("decade", release_decade("title"))
