@@ -18,6 +18,9 @@ from marquee.sources.storage import scratch_path
 from marquee.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Documents that share this part of their shingles of so many words are near-duplicates.
+DUPLICATE_SIMILARITY = 0.8
+DUPLICATE_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One document of each group of near-duplicates. Documents without words all stay."""
     # Ids may be null or repeated, so rows are told apart by their place in the files.
     rows = docs.select(*COLUMNS).withColumn("_row", F.monotonically_increasing_id())
-    groups = ngram_join.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = ngram_join.near_duplicate_groups(
+        rows.select(F.col("_row").alias("doc_id"), "text"), DUPLICATE_SIMILARITY, DUPLICATE_WORDS
+    )
     dropped = groups.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("_row"))
     return rows.join(dropped, "_row", "left_anti").select(*COLUMNS)
 

@@ -70,7 +70,8 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
     Each key combines the least shingle under several random orders. Two sets
     of Jaccard similarity s agree on an order with probability s, so all keys
-    differ with probability (1 - s**BAND_ROWS)**BANDS: below 1e-10 at 0.85.
+    differ with probability (1 - s**BAND_ROWS)**BANDS: below 1e-10 at 0.85 and
+    below 1e-7 at 0.8.
     """
     if not len(shingles):
         return np.empty(0, np.int64)
