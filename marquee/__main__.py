@@ -13,7 +13,9 @@ Commands:
   OUTPUT/tables, and write each delivery's 24 report folders under
   OUTPUT/reports/<folder>.
 - ``query NAME TABLES OUTPUT``: run one named job over the Parquet tables in
-  TABLES and write its result as Parquet to OUTPUT.
+  TABLES and write its result as Parquet to OUTPUT. ``--store`` names the
+  folder for the job's own tables and files, or for the state from which a
+  stream continues.
 """
 
 from __future__ import annotations
@@ -53,6 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     p_query.add_argument("name", choices=_job_names())
     p_query.add_argument("tables", help="folder with the Parquet tables")
     p_query.add_argument("output", help="Parquet output path")
+    p_query.add_argument("--store", help="folder for what the job writes besides, or for a stream's state")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"marquee-{args.command}").getOrCreate()
@@ -77,7 +80,11 @@ def main(argv: list[str] | None = None) -> None:
         delivery.store_delivery(lines, f"{args.output.rstrip('/')}/tables")
         delivery.write_delivery_reports(delivery.report_suite_from_delivery(lines), f"{args.output.rstrip('/')}/reports")
     else:
-        getattr(jobs, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.output)
+        job = getattr(jobs, args.name)
+        if args.store and "store" not in inspect.signature(job).parameters:
+            parser.error(f"{args.name} writes nothing besides its result")
+        kept = {"store": args.store} if args.store else {}
+        job(spark, args.tables, **kept).write.mode("overwrite").parquet(args.output)
 
 
 if __name__ == "__main__":

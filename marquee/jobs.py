@@ -4,6 +4,10 @@ Every function takes ``(spark, folder)``, where ``folder`` holds
 ``ratings.parquet``, ``users.parquet``, ``movies.parquet`` and
 ``landing_lines.parquet``, and returns a lazy DataFrame with the job's default
 parameters. The DataFrame-level functions they call take the parameters.
+
+Jobs that write tables or report files, or keep a stream's state, take the
+folder for them as ``store``; a stream continues where it stopped if it gets
+the same one again. Without it they use a new folder in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import graph
-from marquee.plans import activity, approximate, delivery, models, profiles, quality, reports, segments, suite
-from marquee.sources.storage import materialise, scratch_path
+from marquee.plans import activity, approximate, delivery, merging, models, profiles, quality, recommend, reports, segments, suite
+from marquee.sources.storage import materialise, scratch_path, stored
 from marquee.sources.tables import table_path
 from marquee.streaming import queries as streams
 from marquee.streaming.runner import read_stream
@@ -49,15 +53,9 @@ def top_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_per_genre(*load_tables(spark, folder))
 
 
-def report_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """All six reports with k=10, labelled by output folder name.
-
-    The per-movie profile is checkpointed, so ratings are read once for all
-    24 outputs.
-    """
-    ratings, users, movies = load_tables(spark, folder)
-    profile = materialise(suite.movie_profile(ratings, users))
-    return suite.suite_from_profile(profile, movies)
+def report_suite(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """All six reports with k=10, labelled by output folder name and written as 24 CSV folders."""
+    return suite.run_report_suite(*load_tables(spark, folder), store or scratch_path(spark, "report_suite"))
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -149,9 +147,10 @@ def ratings_per_season(spark: SparkSession, folder: str) -> DataFrame:
     return segments.ratings_per_season(read_table(spark, folder, "ratings"))
 
 
-def enriched_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Joined ratings with decoded labels and season."""
-    return profiles.enriched_ratings(*_tables(spark, folder))
+def enriched_ratings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Joined ratings with decoded labels and season, written as a table."""
+    rows = profiles.enriched_ratings(*_tables(spark, folder))
+    return stored(rows, store or scratch_path(spark, "enriched_ratings"))
 
 
 def decode_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,9 +183,10 @@ def rating_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return activity.rating_value_distribution(read_table(spark, folder, "ratings"))
 
 
-def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rating per (user, movie)."""
-    return activity.latest_rating_per_user_movie(read_table(spark, folder, "ratings"))
+def latest_rating_per_user_movie(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The current rating per (user, movie), written as a table."""
+    rows = activity.latest_rating_per_user_movie(read_table(spark, folder, "ratings"))
+    return stored(rows, store or scratch_path(spark, "latest_rating_per_user_movie"))
 
 
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,24 +243,28 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
 
 
-def load_delivered_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of accepted delivered ratings lines."""
-    return delivery.load_delivered_ratings(_lines(spark, folder))
+def load_delivered_ratings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Typed rows of accepted delivered ratings lines, written as a table."""
+    rows = delivery.load_delivered_ratings(_lines(spark, folder))
+    return stored(rows, store or scratch_path(spark, "load_delivered_ratings"))
 
 
-def load_delivered_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of accepted delivered users lines."""
-    return delivery.load_delivered_users(_lines(spark, folder))
+def load_delivered_users(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Typed rows of accepted delivered users lines, written as a table."""
+    rows = delivery.load_delivered_users(_lines(spark, folder))
+    return stored(rows, store or scratch_path(spark, "load_delivered_users"))
 
 
-def load_delivered_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows of accepted delivered movies lines."""
-    return delivery.load_delivered_movies(_lines(spark, folder))
+def load_delivered_movies(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Typed rows of accepted delivered movies lines, written as a table."""
+    rows = delivery.load_delivered_movies(_lines(spark, folder))
+    return stored(rows, store or scratch_path(spark, "load_delivered_movies"))
 
 
-def quarantine_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected delivered lines with their reason."""
-    return delivery.quarantine_delivered_lines(_lines(spark, folder))
+def quarantine_delivered_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Rejected delivered lines with their reason, written as a table."""
+    rows = delivery.quarantine_delivered_lines(_lines(spark, folder))
+    return stored(rows, store or scratch_path(spark, "quarantine_delivered_lines"))
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,9 +272,26 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.infer_column_types(_lines(spark, folder))
 
 
-def report_suite_from_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The report suite for every delivered folder, labelled by folder."""
-    return delivery.report_suite_from_delivery(_lines(spark, folder))
+def load_delivered_inferred(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fields of every delivered file with inferred types; each file is also written as a table."""
+    delivery.write_inferred(_lines(spark, folder), store or scratch_path(spark, "inferred_tables"))
+    return delivery.load_delivered_inferred(_lines(spark, folder))
+
+
+def report_suite_from_delivery(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The report suite for every delivered folder, labelled by folder and written as 24 CSV folders each."""
+    reports = materialise(delivery.report_suite_from_delivery(_lines(spark, folder)))
+    delivery.write_delivery_reports(reports, store or scratch_path(spark, "delivery_reports"))
+    return reports
+
+
+def merge_deliveries_and_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The report suite over the tables with all deliveries merged in; writes the tables and 24 CSV folders."""
+    store = store or scratch_path(spark, "merged")
+    merged = merging.merge_deliveries(*load_tables(spark, folder), _lines(spark, folder))
+    names = ("ratings", "users", "movies")
+    tables = [stored(table, f"{store}/{name}.parquet") for name, table in zip(names, merged)]
+    return suite.run_report_suite(*tables, f"{store}/reports")
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,6 +324,11 @@ def rating_matrix_factors(spark: SparkSession, folder: str) -> DataFrame:
     return models.rating_matrix_factors(read_table(spark, folder, "ratings"))
 
 
+def recommend_unseen_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 movies with the highest expected score that each user has not rated yet."""
+    return recommend.recommend_unseen_movies(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"))
+
+
 def predict_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted scores of 2024 ratings from earlier ones."""
     return models.predict_rating(*_tables(spark, folder))
@@ -312,62 +338,62 @@ def _ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_stream(spark, table_path(folder, "ratings"), "ratings")
 
 
-def stream_daily_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_movie_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Ratings per movie and UTC day, kept by a stream over the ratings."""
-    return streams.stream_daily_movie_counts(_ratings_stream(spark, folder), scratch_path(spark, "daily_counts"))
+    return streams.stream_daily_movie_counts(_ratings_stream(spark, folder), store or scratch_path(spark, "daily_counts"))
 
 
-def stream_dedup_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_ratings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each distinct ratings row once, from a stream."""
-    return streams.stream_dedup_ratings(_ratings_stream(spark, folder), scratch_path(spark, "dedup"))
+    return streams.stream_dedup_ratings(_ratings_stream(spark, folder), store or scratch_path(spark, "dedup"))
 
 
-def stream_season_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_season_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Running counts per season and movie."""
-    return streams.stream_season_counts(_ratings_stream(spark, folder), scratch_path(spark, "season_counts"))
+    return streams.stream_season_counts(_ratings_stream(spark, folder), store or scratch_path(spark, "season_counts"))
 
 
-def stream_most_rated_running(spark: SparkSession, folder: str) -> DataFrame:
+def stream_most_rated_running(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Running top 10 movies by ratings rows."""
-    return streams.stream_most_rated_running(_ratings_stream(spark, folder), scratch_path(spark, "most_rated"))
+    return streams.stream_most_rated_running(_ratings_stream(spark, folder), store or scratch_path(spark, "most_rated"))
 
 
-def stream_top_rated_overall(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_rated_overall(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Best-rated list kept up to date from a ratings stream."""
     return streams.stream_top_rated_overall(
-        _ratings_stream(spark, folder), read_table(spark, folder, "movies"), scratch_path(spark, "top_rated")
+        _ratings_stream(spark, folder), read_table(spark, folder, "movies"), store or scratch_path(spark, "top_rated")
     )
 
 
-def stream_top_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_per_genre(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per-genre most-rated lists kept up to date from a ratings stream."""
     return streams.stream_top_per_genre(
         _ratings_stream(spark, folder),
         read_table(spark, folder, "users"),
         read_table(spark, folder, "movies"),
-        scratch_path(spark, "top_per_genre"),
+        store or scratch_path(spark, "top_per_genre"),
     )
 
 
-def stream_weekly_trending_sliding(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weekly_trending_sliding(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Top 3 movies per seven-day window sliding by a day."""
-    return streams.stream_weekly_trending_sliding(_ratings_stream(spark, folder), scratch_path(spark, "trending"))
+    return streams.stream_weekly_trending_sliding(_ratings_stream(spark, folder), store or scratch_path(spark, "trending"))
 
 
-def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Rating sessions per user (gaps of at most 30 minutes)."""
-    return streams.stream_user_sessions(_ratings_stream(spark, folder), scratch_path(spark, "sessions"))
+    return streams.stream_user_sessions(_ratings_stream(spark, folder), store or scratch_path(spark, "sessions"))
 
 
-def stream_late_rating_watermark(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_rating_watermark(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Daily counts per movie that drop ratings later than the watermark allows."""
-    return streams.stream_late_rating_watermark(_ratings_stream(spark, folder), scratch_path(spark, "late"))
+    return streams.stream_late_rating_watermark(_ratings_stream(spark, folder), store or scratch_path(spark, "late"))
 
 
-def stream_landing_validation(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landing_validation(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Accepted and rejected delivered lines per file, counted as they land."""
     lines = read_stream(spark, table_path(folder, "landing_lines"), "landing_lines")
-    return streams.stream_landing_validation(lines, scratch_path(spark, "landing"))
+    return streams.stream_landing_validation(lines, store or scratch_path(spark, "landing"))
 
 
 def top_by_genre_and_season(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import is_decimal_text, is_integer_text, split_fields, strip_one_cr
+from marquee.functions.text import is_blank, is_decimal_text, is_integer_text, split_fields, strip_one_cr
+from marquee.operators.skew import split_join
 from marquee.plans import suite
 from marquee.sources.delimited import read_lines
 from marquee.sources.landing import folder_of, load_delivered, parse_lines, quarantine
 from marquee.sources.sinks import replace_partitions
-from marquee.sources.storage import materialise
+from marquee.sources.storage import materialise, scratch_path
 
 SUITE_SCOPE = ["folder"]
 
@@ -102,6 +103,58 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _lines_with_types(lines: DataFrame) -> DataFrame:
+    """(path, line_no, fields, types) of every line that is not blank, with the inferred types of its file."""
+    by_position = F.array_sort(F.collect_list(F.struct("position", "inferred_type")))
+    types = infer_column_types(lines).groupBy("path").agg(by_position.getField("inferred_type").alias("types"))
+    body = strip_one_cr("line")
+    fields = lines.where(~is_blank(body)).select("path", "line_no", split_fields(body).alias("fields"))
+    return split_join(fields, types, "path")
+
+
+def load_delivered_inferred(lines: DataFrame) -> DataFrame:
+    """Every field of every delivered file, read as the type that its file's own values suggest.
+
+    One row per line and position; the value stands in the column of its type.
+    Empty and missing fields are null, and no line is rejected.
+    """
+    cells = _lines_with_types(lines).select(
+        "path", "line_no", "fields", F.posexplode("types").alias("position", "inferred_type")
+    )
+    kind = F.col("inferred_type")
+    value = F.nullif(F.get("fields", F.col("position")), F.lit(""))
+    return cells.select(
+        "path",
+        "line_no",
+        "position",
+        "inferred_type",
+        F.when(kind.isin("int", "bigint"), value.try_cast("bigint")).alias("int_value"),
+        F.when(kind == "double", value.try_cast("double")).alias("double_value"),
+        F.when(kind == "string", value).alias("string_value"),
+    )
+
+
+def write_inferred(lines: DataFrame, out_dir: str) -> list[str]:
+    """Write each delivered file as a table ``<out_dir>/<path>`` with a column of the inferred type per position.
+
+    Lines are first dealt into one partition per file, so each table reads
+    only its own lines. The tables must not exist yet.
+    """
+    dealt = scratch_path(lines.sparkSession, "inferred")
+    _lines_with_types(lines).withColumn("file", F.col("path")).write.partitionBy("file").parquet(dealt)
+    held = lines.sparkSession.read.schema(
+        "path string, line_no bigint, fields array<string>, types array<string>, file string"
+    ).parquet(dealt)
+    written = []
+    for row in held.groupBy("file").agg(F.first("types").alias("types")).toLocalIterator():
+        columns = [
+            F.nullif(F.get("fields", F.lit(i)), F.lit("")).try_cast(kind).alias(f"_c{i}") for i, kind in enumerate(row["types"])
+        ]
+        written.append(f"{out_dir.rstrip('/')}/{row['file']}")
+        held.where(F.col("file") == row["file"]).select("line_no", *columns).write.parquet(written[-1])
+    return written
+
+
 def delivered_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed ratings, users and movies of every delivery, each with its folder."""
     def with_folder(df: DataFrame) -> DataFrame:

@@ -36,3 +36,9 @@ def materialise(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint, so a lost executor does not recompute it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path``, which must not exist yet, and return it as read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
