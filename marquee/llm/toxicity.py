@@ -92,7 +92,9 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], fairness: float = FAI
     y = np.asarray(toxic, float)
     if not len(y) or y.min() == y.max():
         return Model({}, math.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
-    rows = [word_shares(t) for t in texts]
+    # All texts share one string for each word, which keeps the sample small in memory.
+    words: dict[str, str] = {}
+    rows = [{words.setdefault(w, w): x for w, x in word_shares(t).items()} for t in texts]
     seen = [Counter(w for r, label in zip(rows, y) if label == k for w in r) for k in (0, 1)]
     rate = y.mean()
     vocabulary = []
