@@ -5,12 +5,17 @@ on a Hilbert curve, which keeps most of what is close in space close on the
 line. One curve cuts many neighbours apart, so there are several, each with
 its own projection and shift. Spark sorts each curve by range and cuts it into
 windows of equal size. A query meets the vectors of its own window and of the
-ones beside it; the nearest from all curves are merged and ranked by their
+ones around it; the nearest from all curves are merged and ranked by their
 exact cosine.
+
+Neighbours of vectors without low-dimensional structure lie far apart on every
+curve, at a distance that grows with the table. A query therefore looks into as
+many windows as hold a fixed share of all vectors, and into three at least.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +29,10 @@ from marquee.sources.storage import materialise
 
 CURVES = 12
 WINDOW = 2048
+# Part of all vectors that a query meets on each curve, at least.
+LEAST_MET = 1 / 16
+# Queries that are compared with a window at a time.
+BATCH = 1024
 DIMENSIONS = 8
 BITS = 7
 # Vectors that the projections are scaled by, at most.
@@ -88,15 +97,17 @@ def _search(nearest: int):
         points, queries = rows[~rows.asks], rows[rows.asks]
         if not len(points) or not len(queries):
             return pd.DataFrame({"query": [], "vec_id": [], "score": []}).astype({"query": "int64", "vec_id": "int64"})
-        scores = _unit(queries.vector) @ _unit(points.vector).T
+        unit = _unit(points.vector).T
         first = np.array([ids[0] for ids in points.ids])
         found = []
-        for query, row in zip(queries.node, scores):
-            best = np.argpartition(-row, min(nearest, len(row)) - 1)[:nearest]
-            # Equal scores at the edge are all considered; the least id wins.
-            best = np.flatnonzero(row >= row[best].min())
-            best = best[np.lexsort((first[best], -row[best]))][:nearest]
-            found += [(query, i, row[b]) for b in best for i in points.ids.iloc[b]]
+        for start in range(0, len(queries), BATCH):
+            batch = queries.iloc[start : start + BATCH]
+            for query, row in zip(batch.node, _unit(batch.vector) @ unit):
+                best = np.argpartition(-row, min(nearest, len(row)) - 1)[:nearest]
+                # Equal scores at the edge are all considered; the least id wins.
+                best = np.flatnonzero(row >= row[best].min())
+                best = best[np.lexsort((first[best], -row[best]))][:nearest]
+                found += [(query, i, row[b]) for b in best for i in points.ids.iloc[b]]
         return pd.DataFrame(found, columns=["query", "vec_id", "score"])
 
     return search
@@ -111,7 +122,9 @@ def nearest_vectors(
     by vec_id. A row is never its own neighbour, nor is another row of its
     vec_id. Vectors that are null, zero, hold a null or a number that is not
     finite, or differ in length from most, take no part. More curves or wider
-    windows find more of the true neighbours and cost in proportion.
+    windows find more of the true neighbours and cost in proportion. In large
+    tables each query meets ``LEAST_MET`` of all vectors on each curve, so the
+    cost of a query grows with the table.
     """
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(
@@ -134,8 +147,10 @@ def nearest_vectors(
     nodes = materialise(
         ids.join(asked, "vector").select(F.col("ids")[0].alias("node"), "ids", F.coalesce("asks", F.lit(False)).alias("asks"), "vector")
     )
-    placed = _windows(nodes, curves, window)
-    beside = F.when(F.col("asks"), F.array(*[F.struct((F.col("window") + d).alias("window"), F.lit(True).alias("asks")) for d in (-1, 0, 1)]))
+    placed, size = _windows(nodes, curves, window)
+    reach = max(1, math.ceil((size * LEAST_MET / window - 1) / 2))
+    around = F.sequence(F.greatest(F.col("window") - reach, F.lit(0)), F.least(F.col("window") + reach, F.lit(size // window)))
+    beside = F.when(F.col("asks"), F.transform(around, lambda w: F.struct(w.alias("window"), F.lit(True).alias("asks"))))
     own = F.array(F.struct(F.col("window"), F.lit(False).alias("asks")))
     found = (
         placed.select("curve", "node", "ids", "vector", F.explode(F.concat(own, F.coalesce(beside, F.array().cast("array<struct<window:long,asks:boolean>>")))).alias("at"))
@@ -159,11 +174,11 @@ def nearest_vectors(
     )
 
 
-def _windows(nodes: DataFrame, curves: int, window: int) -> DataFrame:
-    """Every node on every curve, with the number of its window there."""
+def _windows(nodes: DataFrame, curves: int, window: int) -> tuple[DataFrame, int]:
+    """Every node on every curve, with the number of its window there, and the number of nodes."""
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("vector").toPandas()
     if not len(sample):
-        return nodes.select(F.lit(0).alias("curve"), "*", F.lit(0).cast("long").alias("window"))
+        return nodes.select(F.lit(0).alias("curve"), "*", F.lit(0).cast("long").alias("window")), 0
     shapes = Curves(_unit(sample.vector), curves)
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,4 +199,4 @@ def _windows(nodes: DataFrame, curves: int, window: int) -> DataFrame:
         before += [F.lit(size.task), F.lit(total)]
         total += size.n
     place = F.create_map(*before)[task] + F.col("_at").bitwiseAND((1 << 33) - 1) - F.col("curve") * (total // curves)
-    return line.withColumn("window", F.floor(place / window)).drop("key", "_at")
+    return line.withColumn("window", F.floor(place / window)).drop("key", "_at"), total // curves

@@ -59,3 +59,13 @@ def test_nearest_vectors_recall(spark):
     assert hits >= 0.9 * 150
     assert got.vec_id[got.query_id == 200].tolist() == [100, 101, 102, 103, 104]
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_nearest_vectors_recall_holds_as_the_table_grows(spark):
+    # Made-up vectors without structure, in a table of many windows.
+    x = np.random.default_rng(2).normal(size=(6000, 32)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = nearest_vectors(df, F.col("vec_id") % 50 == 0, window=64).toPandas().groupby("query_id").vec_id.agg(set)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = {q: set(np.argsort(-(unit @ unit[q]))[1:6].tolist()) for q in range(0, 6000, 50)}
+    assert sum(len(got[q] & true[q]) for q in true) >= 0.9 * 5 * len(true)
