@@ -9,6 +9,8 @@ looked up in the same way, line by line.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +34,48 @@ EQUIVALENT_SPELLINGS = {
     "organisation": "organization",
     "sublicence": "sublicense",
     "sub-license": "sublicense",
+    "https:": "http:",
     "whilst": "while",
     "wilful": "willful",
 }
+# Headings that the texts come with; they come without one as well.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "(The MIT License)", "MIT"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "ISC"),
+    "Zlib": ("zlib License", "The zlib License", "The zlib/libpng License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License", "The BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "Modified BSD License", "BSD License", "The BSD License"),
+}
+# What notices call each licence.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"),
+    "Artistic-1.0": ("Artistic License", "Artistic License 1.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "CC0-1.0": ("CC0 1.0 Universal License", "CC0 License"),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("GNU General Public License, Version 1",),
+    "GPL-2.0": ("GNU General Public License, Version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2 License", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, Version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3 License", "GPLv3"),
+    "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, Version 2",),
+    "LGPL-2.1": ("GNU Lesser General Public License, Version 2.1", "GNU Lesser General Public License v2.1", "GNU LGPL v2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, Version 3", "GNU Lesser General Public License v3.0", "GNU LGPL v3"),
+    "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
+    "Zlib": ("zlib License",),
+}
+SUBJECTS = ("", "This project is ", "This software is ", "This work is ", "This code is ", "This program is ")
+GRANTS = ("licensed under the ", "released under the ", "distributed under the ", "licensed under the terms of the ")
+# Addresses of the Free Software Foundation in copies of its licences; the first is that of the texts here.
+ADDRESSES = (
+    r"51 Franklin St(reet)?, Fifth Floor, Boston, MA\s+02110-1301,?\s+USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
 
 
@@ -46,13 +87,37 @@ def canonical(text: Column) -> Column:
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 
+def _variants(license_id: str, text: str) -> set[str]:
+    """``text`` under each usual heading, with each address or list mark, and with or without what follows its terms."""
+    first, _, rest = text.partition("\n")
+    headings = HEADINGS.get(license_id, ())
+    body = rest if first in headings else text
+    out = {text, body, *(f"{heading}\n{body}" for heading in headings)} if "\n" in text.strip() else {text}
+    out |= {re.sub(ADDRESSES[0], address, t) for t in out for address in ADDRESSES[1:]}
+    if license_id.startswith("BSD"):
+        out |= {re.sub(r"(?m)^\d\. ", "* ", t) for t in out}
+        out |= {t.replace("COPYRIGHT HOLDER OR", f"COPYRIGHT {party} OR") for t in out for party in ("HOLDERS", "OWNER")}
+    terms = {t.partition(END_OF_TERMS)[0] for t in out if END_OF_TERMS in t}
+    return out | terms | {t + END_OF_TERMS for t in terms}
+
+
+def _notices(license_id: str) -> Iterator[str]:
+    yield f"SPDX-License-Identifier: {license_id}"
+    for name in NAMES[license_id]:
+        yield from (subject + grant + name for subject in SUBJECTS for grant in GRANTS)
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license_id, text) of the licences that come with the library, from the ``license_texts`` folder.
+    """(license_id, text) of the licences that come with the library, and of notices that name them.
 
-    A file holds one text; files of the same licence differ in what follows ``--``.
+    The texts are in the ``license_texts`` folder. A file holds one text;
+    files of the same licence differ in what follows ``--``. Each is known in
+    the forms it usually comes in.
     """
     folder = resources.files("marquee.llm") / "license_texts"
-    rows = [(f.name.removesuffix(".txt").split("--")[0], f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    texts = [(f.name.removesuffix(".txt").split("--")[0], f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt")]
+    rows = [(i, variant) for i, text in texts for variant in _variants(i, text)]
+    rows += [(i, notice) for i in NAMES for notice in _notices(i)]
     return spark.createDataFrame(sorted(rows), "license_id string, text string")
 
 
