@@ -7,20 +7,20 @@ topic, again and again until all targets hold together (iterative proportional
 fitting). A cell never gets more tokens than it has. What a cell is to keep,
 divided by what it has, is the probability with which its documents are drawn.
 
-Categories with a tiny share of all tokens are pooled, as a target of their own
-would mean little. That also bounds the table of cells, whatever the number of
-sources: it is small enough to rake in one place.
+Every category has a target of its own, however small it is. A table of few
+cells is raked in one place, a larger one in Spark, with the same steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import split_join
 from marquee.sources.storage import materialise
 
 MARGINS = ("source", "lang", "topic")
@@ -29,9 +29,10 @@ EVENNESS = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 KEEP_SHARE = 0.7
 TOLERANCE = 1e-6
 MOST_SWEEPS = 1000
-# Categories with a smaller share of all tokens are pooled within their margin.
-LEAST_SHARE = 0.002
-POOLED = "(others)"
+# A category whose target is a larger part of its tokens keeps all of them.
+FULL = 1 - 1e-9
+# Cells that are raked in one place, at most.
+CELLS_IN_PLACE = 200_000
 _SEED = 4217
 
 
@@ -54,12 +55,27 @@ def tokens_of(text: Column) -> Column:
     return F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")), F.lit(1)).cast("long")
 
 
+def _scale(sums: Callable[[float], tuple[float, float]], wanted: float) -> float:
+    """The factor at which a margin's targets sum to ``wanted``, though none exceeds what its category has.
+
+    ``sums`` gives, for a factor, the tokens of the categories that it would
+    exceed and the unscaled targets of the others.
+    """
+    scale, before = 0.0, -1.0
+    while scale > before * (1 + 1e-12):
+        before = scale
+        full, others = sums(scale)
+        if others:
+            scale = max(scale, (wanted - full) / others)
+    return scale
+
+
 def rake(cells: pd.DataFrame, margins: Sequence[str], evenness: Mapping[str, float], keep: float) -> np.ndarray:
     """How many tokens each row of ``cells`` (the margins' columns and tokens) is to keep.
 
     Together the cells keep the share ``keep`` of all tokens. Along a margin,
-    the targets are the present shares to the power of its evenness, made to
-    sum to one. Sweeps end when no weight moves by more than ``TOLERANCE``, or
+    the targets are the present shares to the power of its evenness, scaled to
+    that sum; a category that has less than its target keeps all. Sweeps end when no weight moves by more than ``TOLERANCE``, or
     after ``MOST_SWEEPS`` if no weights meet all targets; the last fit then
     stands.
     """
@@ -67,19 +83,55 @@ def rake(cells: pd.DataFrame, margins: Sequence[str], evenness: Mapping[str, flo
     codes = {m: pd.factorize(cells[m])[0] for m in margins}
     targets = {}
     for margin, code in codes.items():
-        wanted = np.bincount(code, has) ** evenness.get(margin, 1.0)
-        targets[margin] = keep * has.sum() * wanted / wanted.sum()
-    weights = keep * has
+        owned = np.bincount(code, has)
+        wanted = owned ** evenness.get(margin, 1.0)
+        over = lambda scale: wanted * scale > owned
+        scale = _scale(lambda x: (owned[over(x)].sum(), wanted[~over(x)].sum()), keep * has.sum())
+        targets[margin] = np.where(wanted * scale < owned * FULL, wanted * scale, np.inf)
+    # What a cell would keep if it had enough; factors act on this, so what is cut off is not forgotten.
+    free = keep * has
+    weights = np.minimum(free, has)
     for _ in range(MOST_SWEEPS):
         before = weights
         for margin, code in codes.items():
-            factors = targets[margin] / np.bincount(code, weights)
-            weights = np.minimum(weights * factors[code], has)
+            free = free * (targets[margin] / np.bincount(code, weights))[code]
+            weights = np.minimum(free, has)
         if not len(has) or np.abs(weights / before - 1).max() <= TOLERANCE:
             break
     return weights
 
 
+def rake_table(cells: DataFrame, margins: Sequence[str], evenness: Mapping[str, float], keep: float) -> DataFrame:
+    """``cells`` with the column ``kept``: what ``rake`` returns, for tables of any size."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    for margin in margins:
+        owned = materialise(cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("_owned")))
+        wanted = F.pow("_owned", F.lit(float(evenness.get(margin, 1.0))))
+
+        def sums(scale: float) -> tuple[float, float]:
+            over = wanted * scale > F.col("_owned")
+            row = owned.agg(F.sum(F.when(over, F.col("_owned"))), F.sum(F.when(~over, wanted))).first()
+            return row[0] or 0.0, row[1] or 0.0
+
+        target = wanted * _scale(sums, keep * total)
+        target = F.when(target < F.col("_owned") * FULL, target).otherwise(F.lit(float("inf")))
+        cells = split_join(cells, owned.select(margin, target.alias(f"_target_{margin}")), margin)
+    kept = F.least(F.col("_free"), F.col("tokens").cast("double"))
+    cells = materialise(cells.withColumn("_free", F.col("tokens") * float(keep)).withColumn("kept", kept))
+    for _ in range(MOST_SWEEPS):
+        cells = cells.withColumn("_before", F.col("kept"))
+        for margin in margins:
+            sums_now = cells.groupBy(margin).agg(F.sum("kept").alias("_sum"))
+            scaled = F.col("_free") * (F.col(f"_target_{margin}") / F.col("_sum"))
+            cells = split_join(cells, sums_now, margin).withColumn("_free", scaled).withColumn("kept", kept)
+            cells = materialise(cells.drop("_sum"))
+        moved = cells.agg(F.max(F.abs(F.col("kept") / F.col("_before") - 1))).first()[0]
+        cells = cells.drop("_before")
+        if moved is None or moved <= TOLERANCE:
+            break
+    return cells.select(*margins, "tokens", "kept")
+
+
 def mix(
     docs: DataFrame, topic: Column | None = None, evenness: Mapping[str, float] = EVENNESS, keep: float = KEEP_SHARE
 ) -> DataFrame:
@@ -94,21 +146,19 @@ def mix(
     docs = docs.withColumns({"topic": topic_of(F.coalesce(text, F.lit(""))) if topic is None else topic, "tokens": tokens_of(text)})
     names = {m: F.coalesce(F.col(m).cast("string"), F.lit("")) for m in MARGINS}
     cells = materialise(docs.groupBy(*[c.alias(m) for m, c in names.items()]).agg(F.sum("tokens").alias("tokens")))
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    pooled = {}
-    for margin in MARGINS:
-        sums = cells.groupBy(margin).agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") >= LEAST_SHARE * total)
-        large = [row[0] for row in sums.select(margin).collect()]
-        pooled[margin] = lambda c, large=large: F.when(c.isin(large), c).otherwise(F.lit(POOLED))
-    few = cells.groupBy(*[pooled[m](F.col(m)).alias(m) for m in MARGINS]).agg(F.sum("tokens").alias("tokens")).toPandas()
-    few["probability"] = rake(few, MARGINS, evenness, keep) / few["tokens"].to_numpy(float)
-    schema = ", ".join(f"_{m} string" for m in MARGINS) + ", probability double"
-    rows = [tuple(row) for row in few[[*MARGINS, "probability"]].itertuples(index=False)]
-    share = docs.sparkSession.createDataFrame(rows, schema)
-    same = [pooled[m](names[m]) == F.col(f"_{m}") for m in MARGINS]
+    if cells.count() <= CELLS_IN_PLACE:
+        few = cells.toPandas()
+        few["kept"] = rake(few, MARGINS, evenness, keep)
+        rows = [tuple(row) for row in few.itertuples(index=False)]
+        schema = ", ".join(f"{m} string" for m in MARGINS) + ", tokens long, kept double"
+        raked = F.broadcast(docs.sparkSession.createDataFrame(rows, schema))
+    else:
+        raked = rake_table(cells, MARGINS, evenness, keep)
+    keys = [f"_{m}" for m in MARGINS]
+    share = raked.select(*[F.col(m).alias(k) for m, k in zip(MARGINS, keys)], (F.col("kept") / F.col("tokens")).alias("probability"))
     draw = F.pmod(F.xxhash64(F.lit(_SEED), F.col("doc_id"), text), F.lit(1 << 30)) / F.lit(1 << 30)
     return (
-        docs.join(F.broadcast(share), same[0] & same[1] & same[2])
-        .drop(*[f"_{m}" for m in MARGINS])
+        split_join(docs.withColumns({f"_{m}": c for m, c in names.items()}), share, keys)
+        .drop(*keys)
         .withColumn("chosen", draw < F.col("probability"))
     )
