@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import language_model, licenses, mixing, neighbours, ngram_join, secrets, toxicity
+from marquee.llm import language_model, licenses, mixing, neighbours, ngram_join, repeated_lines, secrets, toxicity
 from marquee.llm.byte_bpe import Codec, round_trip_digests
 from marquee.sources.tables import table_path
 
@@ -95,3 +95,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are a known licence, and licence notices among their lines."""
     return licenses.scan_licenses(_documents(spark, folder), licenses.known_licenses(spark))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Every document's line counts and a digest of its text without lines that ten documents share."""
+    docs = _documents(spark, folder)
+    runs = repeated_lines.LineRuns(spark)
+    for batch in repeated_lines.file_batches(docs, batches):
+        runs.add(batch)
+    left = repeated_lines.drop_lines(docs, runs.repeated())
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
