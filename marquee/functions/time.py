@@ -16,6 +16,7 @@ from marquee.schema import SEASONS
 _SECONDS_PER_DAY = 86400
 # Days after which the Gregorian calendar repeats.
 _CALENDAR_DAYS = 146_097
+_CALENDAR_SECONDS = _CALENDAR_DAYS * _SECONDS_PER_DAY
 # Timestamps count microseconds in 64 bits, so they end this many seconds from 1970.
 _LAST_INSTANT = (2**63 - 1) // 1_000_000
 
@@ -25,9 +26,11 @@ def _col(c: Column | str) -> Column:
 
 
 def local_time(epoch: Column | str, tz: str = "UTC") -> Column:
-    """Wall-clock time (timestamp without zone) of ``epoch`` seconds in ``tz``."""
+    """Wall-clock time (timestamp without zone) of ``epoch`` seconds in ``tz``; null if no timestamp can hold it."""
+    # Zones differ from UTC by less than a day, so a day of room at both ends is enough.
+    held = _col(epoch).between(_SECONDS_PER_DAY - _LAST_INSTANT, _LAST_INSTANT - _SECONDS_PER_DAY)
     epoch_ntz = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc = F.timestamp_add("SECOND", _col(epoch), epoch_ntz)
+    utc = F.timestamp_add("SECOND", F.when(held, _col(epoch)), epoch_ntz)
     if tz == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
@@ -53,7 +56,14 @@ def month_of(epoch: Column | str, tz: str = "UTC") -> Column:
     if tz == "UTC":
         # The calendar repeats, so months are known however far away the year is.
         return F.month(F.date_from_unix_date(F.pmod(_day_number(epoch), F.lit(_CALENDAR_DAYS)).cast("int")))
-    return F.month(local_time(epoch, tz))
+    # So do the rules of a zone, long before its first change of clocks and long after its last new rule.
+    seconds, cycle = _col(epoch), F.lit(_CALENDAR_SECONDS)
+    nearby = (
+        F.when(seconds > 2 * cycle, F.pmod(seconds, cycle) + cycle)
+        .when(seconds < -2 * cycle, F.pmod(seconds, cycle) - 2 * cycle)
+        .otherwise(seconds)
+    )
+    return F.month(local_time(nearby, tz))
 
 
 def season_of_month(month: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.codes import decode_age_band, decode_occupation
 from marquee.functions.scores import format_score, score_value
-from marquee.functions.time import month_of, season_of, utc_instant, utc_month_start
+from marquee.functions.time import local_time, month_of, season_of, utc_instant, utc_month_start
 from marquee.functions.titles import release_decade, release_year, title_issues
 
 
@@ -31,6 +31,13 @@ def test_times_beyond_any_timestamp(spark):
         assert one(spark, month_of("t"), "t long", ts) in range(1, 13)
         assert one(spark, utc_month_start("t"), "t long", ts) is None
         assert one(spark, utc_instant("t"), "t long", ts) is None
+        assert one(spark, local_time("t", "America/Denver"), "t long", ts) is None
+        assert one(spark, month_of("t", "America/Denver"), "t long", ts) in range(1, 13)
+    # Denver keeps standard time on 1 March, seven hours behind, however far away the year is.
+    for shift in (0, -7 * 3600, 7 * 3600 - 1, 7 * 3600):
+        want = "Spring" if shift == 7 * 3600 else "Winter"
+        assert one(spark, season_of("t", "America/Denver"), "t long", far + shift) == want
+        assert one(spark, season_of("t", "America/Denver"), "t long", 951868800 + shift) == want
 
 
 def test_month_start_is_an_instant(spark):
