@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import graph
-from marquee.plans import activity, approximate, delivery, merging, models, profiles, quality, recommend, reports, segments, suite
-from marquee.sources.storage import materialise, scratch_path, stored
+from marquee.plans import activity, approximate, delivery, merging, models, opinions, profiles, quality, recommend, reports, segments, similar, suite
+from marquee.sources.runs import write_run
+from marquee.sources.storage import materialise, scratch_path
 from marquee.sources.tables import table_path
+from marquee.streaming import feed as feeds
 from marquee.streaming import queries as streams
 from marquee.streaming.runner import read_stream
 from marquee.sources.tables import load_tables, read_table
@@ -150,7 +152,7 @@ def ratings_per_season(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_ratings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Joined ratings with decoded labels and season, written as a table."""
     rows = profiles.enriched_ratings(*_tables(spark, folder))
-    return stored(rows, store or scratch_path(spark, "enriched_ratings"))
+    return write_run(rows, store or scratch_path(spark, "enriched_ratings"))
 
 
 def decode_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +188,7 @@ def rating_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def latest_rating_per_user_movie(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The current rating per (user, movie), written as a table."""
     rows = activity.latest_rating_per_user_movie(read_table(spark, folder, "ratings"))
-    return stored(rows, store or scratch_path(spark, "latest_rating_per_user_movie"))
+    return write_run(rows, store or scratch_path(spark, "latest_rating_per_user_movie"))
 
 
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,27 +246,23 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_delivered_ratings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Typed rows of accepted delivered ratings lines, written as a table."""
-    rows = delivery.load_delivered_ratings(_lines(spark, folder))
-    return stored(rows, store or scratch_path(spark, "load_delivered_ratings"))
+    """Typed rows of accepted delivered ratings lines, written as a table next to the rejected lines."""
+    return delivery.load_file_kind(_lines(spark, folder), "ratings.dat", store or scratch_path(spark, "deliveries"))
 
 
 def load_delivered_users(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Typed rows of accepted delivered users lines, written as a table."""
-    rows = delivery.load_delivered_users(_lines(spark, folder))
-    return stored(rows, store or scratch_path(spark, "load_delivered_users"))
+    """Typed rows of accepted delivered users lines, written as a table next to the rejected lines."""
+    return delivery.load_file_kind(_lines(spark, folder), "users.dat", store or scratch_path(spark, "deliveries"))
 
 
 def load_delivered_movies(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Typed rows of accepted delivered movies lines, written as a table."""
-    rows = delivery.load_delivered_movies(_lines(spark, folder))
-    return stored(rows, store or scratch_path(spark, "load_delivered_movies"))
+    """Typed rows of accepted delivered movies lines, written as a table next to the rejected lines."""
+    return delivery.load_file_kind(_lines(spark, folder), "movies.dat", store or scratch_path(spark, "deliveries"))
 
 
 def quarantine_delivered_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Rejected delivered lines with their reason, written as a table."""
-    rows = delivery.quarantine_delivered_lines(_lines(spark, folder))
-    return stored(rows, store or scratch_path(spark, "quarantine_delivered_lines"))
+    """Rejected delivered lines with their reason, written next to the typed tables in ``store``."""
+    return delivery.load_quarantine(_lines(spark, folder), store or scratch_path(spark, "deliveries"))
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,18 +277,27 @@ def load_delivered_inferred(spark: SparkSession, folder: str, store: str | None
 
 
 def report_suite_from_delivery(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """The report suite for every delivered folder, labelled by folder and written as 24 CSV folders each."""
+    """The report suite for every delivered folder, labelled by folder and written as 24 CSV folders each.
+
+    Rejected lines are written next to the reports, as a table ``quarantine``.
+    """
+    store = store or scratch_path(spark, "delivery_reports")
+    delivery.load_quarantine(_lines(spark, folder), store)
     reports = materialise(delivery.report_suite_from_delivery(_lines(spark, folder)))
-    delivery.write_delivery_reports(reports, store or scratch_path(spark, "delivery_reports"))
+    delivery.write_delivery_reports(reports, store)
     return reports
 
 
 def merge_deliveries_and_report(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """The report suite over the tables with all deliveries merged in; writes the tables and 24 CSV folders."""
+    """The report suite over the tables with all deliveries merged in; writes the tables and 24 CSV folders.
+
+    ``folder`` may hold the tables that an earlier run wrote, whose deliveries then count only once.
+    """
     store = store or scratch_path(spark, "merged")
-    merged = merging.merge_deliveries(*load_tables(spark, folder), _lines(spark, folder))
     names = ("ratings", "users", "movies")
-    tables = [stored(table, f"{store}/{name}.parquet") for name, table in zip(names, merged)]
+    standing = [merging.read_standing(spark, folder, name) for name in names]
+    merged = merging.merge_deliveries(*standing, _lines(spark, folder))
+    tables = [write_run(table, table_path(store, name)) for name, table in zip(names, merged)]
     return suite.run_report_suite(*tables, f"{store}/reports")
 
 
@@ -419,3 +426,32 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def user_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Users of each starting month who still rate some months later."""
     return activity.user_retention_by_cohort(read_table(spark, folder, "ratings"))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each movie the 10 others whose raters overlap most with its own."""
+    return similar.similar_movies(read_table(spark, folder, "ratings"))
+
+
+def previous_rating_per_feed_row(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the rating feed with what the same user last thought of that movie."""
+    return opinions.previous_rating_per_feed_row(read_table(spark, folder, "rating_feed"), read_table(spark, folder, "ratings"))
+
+
+def rating_shifts_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a movie's mean score shifts lastingly."""
+    return opinions.rating_shifts_per_movie(read_table(spark, folder, "ratings"))
+
+
+def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return read_stream(spark, table_path(folder, "rating_feed"), "rating_feed")
+
+
+def stream_resent_ratings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Ratings that clients sent again, found as the feed arrives."""
+    return feeds.stream_resent_ratings(_feed_stream(spark, folder), store or scratch_path(spark, "resent"))
+
+
+def stream_feed_daily_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Ratings per movie and UTC day that the feed brought within a week."""
+    return feeds.stream_feed_daily_counts(_feed_stream(spark, folder), store or scratch_path(spark, "feed_counts"))

@@ -10,18 +10,23 @@ ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import is_blank, is_decimal_text, is_integer_text, split_fields, strip_one_cr
 from marquee.operators.skew import split_join
 from marquee.plans import suite
 from marquee.sources.delimited import read_lines
-from marquee.sources.landing import folder_of, load_delivered, parse_lines, quarantine
+from marquee.schema import DELIVERED_FILES
+from marquee.sources.landing import accepted_rows, folder_of, load_delivered, parse_lines, quarantine
+from marquee.sources.runs import newest_run, write_parts, write_run
 from marquee.sources.sinks import replace_partitions
-from marquee.sources.storage import materialise, scratch_path
+from marquee.sources.storage import materialise, scratch_path, stored
 
 SUITE_SCOPE = ["folder"]
+QUARANTINE = ("path", "line_no", "line", "reason")
 
 
 def load_delivered_ratings(lines: DataFrame) -> DataFrame:
@@ -69,6 +74,25 @@ def store_delivery(lines: DataFrame, out_dir: str) -> dict[str, str]:
     return written
 
 
+def load_file_kind(lines: DataFrame, file_name: str, store: str) -> DataFrame:
+    """Load the delivered ``file_name`` files into ``<store>/<kind>`` and their rejected lines into ``<store>/quarantine``.
+
+    Files of a folder that is delivered again replace what it brought before,
+    also where a file is now missing. Returns the accepted rows.
+    """
+    parsed = stored(parse_lines(lines, file_name), scratch_path(lines.sparkSession, "parsed"))
+    files = lines.select(F.concat(folder_of("path"), F.lit(f"/{file_name}")).alias("path"))
+    write_parts(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE), f"{store}/quarantine", "path", files)
+    return write_parts(accepted_rows(parsed, file_name), f"{store}/{file_name.removesuffix('.dat')}", "path", files)
+
+
+def load_quarantine(lines: DataFrame, store: str) -> DataFrame:
+    """Write the rejected lines of all delivered files into ``<store>/quarantine`` and return them."""
+    names = F.explode(F.array(*[F.lit(f"/{name}") for name in DELIVERED_FILES]))
+    files = lines.select(folder_of("path").alias("folder")).distinct().select("folder", names.alias("name"))
+    return write_parts(quarantine(lines), f"{store}/quarantine", "path", files.select(F.concat("folder", "name").alias("path")))
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Type of each field position of every file, inferred from its text.
 
@@ -134,25 +158,30 @@ def load_delivered_inferred(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_inferred(lines: DataFrame, out_dir: str) -> list[str]:
+def write_inferred(lines: DataFrame, out_dir: str, parallel: int = 8) -> list[str]:
     """Write each delivered file as a table ``<out_dir>/<path>`` with a column of the inferred type per position.
 
     Lines are first dealt into one partition per file, so each table reads
-    only its own lines. The tables must not exist yet.
+    only its own lines; several are written at once. A file that is written
+    again replaces its earlier table. Returns the folders of the tables.
     """
-    dealt = scratch_path(lines.sparkSession, "inferred")
+    spark = lines.sparkSession
+    dealt = scratch_path(spark, "inferred")
     _lines_with_types(lines).withColumn("file", F.col("path")).write.partitionBy("file").parquet(dealt)
-    held = lines.sparkSession.read.schema(
+    held = spark.read.schema(
         "path string, line_no bigint, fields array<string>, types array<string>, file string"
     ).parquet(dealt)
-    written = []
-    for row in held.groupBy("file").agg(F.first("types").alias("types")).toLocalIterator():
+
+    def write(row: Row) -> str:
         columns = [
             F.nullif(F.get("fields", F.lit(i)), F.lit("")).try_cast(kind).alias(f"_c{i}") for i, kind in enumerate(row["types"])
         ]
-        written.append(f"{out_dir.rstrip('/')}/{row['file']}")
-        held.where(F.col("file") == row["file"]).select("line_no", *columns).write.parquet(written[-1])
-    return written
+        path = f"{out_dir.rstrip('/')}/{row['file']}"
+        write_run(held.where(F.col("file") == row["file"]).select("line_no", *columns), path)
+        return newest_run(spark, path)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(write, held.groupBy("file").agg(F.first("types").alias("types")).toLocalIterator()))
 
 
 def delivered_tables(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.plans.delivery import load_delivered_movies, load_delivered_ratings, load_delivered_users
+from marquee.schema import TABLES
+from marquee.sources.runs import newest_run
+from marquee.sources.tables import table_path
 
-ORIGIN = {"path": "string", "line_no": "bigint"}
+ORIGIN = {"path": T.StringType(), "line_no": T.LongType()}
+
+
+def read_standing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A standing table, given or written by an earlier merge, with the delivered file and line of each row."""
+    schema = T.StructType([*TABLES[name].fields, *[T.StructField(c, t) for c, t in ORIGIN.items()]])
+    return spark.read.schema(schema).parquet(newest_run(spark, table_path(folder, name)))
 
 
 def _with_origin(table: DataFrame) -> DataFrame:
@@ -17,7 +27,10 @@ def _with_origin(table: DataFrame) -> DataFrame:
 
 def _not_delivered_again(standing: DataFrame, lines: DataFrame) -> DataFrame:
     """Standing rows, except those that an earlier merge took from a file that is delivered now."""
-    return _with_origin(standing).join(lines.select("path").distinct(), "path", "left_anti")
+    rows = _with_origin(standing)
+    # Most rows have no path; they stay without going through the join, where they would meet in one task.
+    ours = rows.where(F.col("path").isNull())
+    return ours.unionByName(rows.where(F.col("path").isNotNull()).join(lines.select("path").distinct(), "path", "left_anti"))
 
 
 def merge_keyed(standing: DataFrame, delivered: DataFrame, lines: DataFrame, key: str) -> DataFrame:

@@ -35,6 +35,9 @@ MOVIES = T.StructType(
     ]
 )
 
+# Ratings from a client, each with the UTC day of the delivery that brought it.
+RATING_FEED = T.StructType([T.StructField("delivered_on", T.DateType()), *RATINGS])
+
 LANDING_LINES = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -48,6 +51,7 @@ TABLES = {
     "users": USERS,
     "movies": MOVIES,
     "landing_lines": LANDING_LINES,
+    "rating_feed": RATING_FEED,
 }
 
 # Age band codes of the users file and their labels.

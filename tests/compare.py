@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = ("ratings", "users", "movies", "landing_lines")
+TABLE_NAMES = ("ratings", "users", "movies", "landing_lines", "rating_feed")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLE_NAMES:
+        if not os.path.exists(f"{folder}/{name}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
