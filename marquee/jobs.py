@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import graph
-from marquee.plans import activity, approximate, delivery, merging, models, opinions, profiles, quality, recommend, reports, segments, similar, suite
+from marquee.plans import activity, approximate, delivery, lockstep, merging, models, opinions, profiles, quality, recommend, reports, segments, similar, suite
 from marquee.sources.runs import write_run
 from marquee.sources.storage import materialise, scratch_path
 from marquee.sources.tables import table_path
@@ -455,3 +455,19 @@ def stream_resent_ratings(spark: SparkSession, folder: str, store: str | None =
 def stream_feed_daily_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Ratings per movie and UTC day that the feed brought within a week."""
     return feeds.stream_feed_daily_counts(_feed_stream(spark, folder), store or scratch_path(spark, "feed_counts"))
+
+
+def lockstep_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users who gave the same scores to three or more movies within five minutes of each other."""
+    return lockstep.lockstep_raters(read_table(spark, folder, "ratings"))
+
+
+def rating_totals_all_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, raters and mean score for every combination of segments, with all subtotals."""
+    return segments.rating_totals_all_segments(*_tables(spark, folder))
+
+
+def approx_distinct_raters_per_month_span(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Estimated number of different raters in every span of months; writes the monthly sketches it is read from."""
+    sketches = approximate.monthly_rater_sketches(read_table(spark, folder, "ratings"))
+    return approximate.approx_distinct_raters_per_month_span(write_run(sketches, store or scratch_path(spark, "raters")))

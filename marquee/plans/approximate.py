@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.time import utc_month_start
 from marquee.operators.skew import split_join
 
 # Relative standard deviation of the distinct-count sketches: a 5% bound is
@@ -96,3 +97,26 @@ def approx_distinct_users_per_segment(ratings: DataFrame, users: DataFrame, movi
     return segments.groupBy("age_code", "gender").agg(
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("n_users_est")
     )
+
+
+# A sketch of 2**14 registers is off by less than 1% in two of three cases.
+MONTH_SKETCH_BITS = 14
+
+
+def monthly_rater_sketches(ratings: DataFrame) -> DataFrame:
+    """(month, raters): for each UTC month with rows, a sketch of who rated in it. Sketches of several months can be merged."""
+    month = utc_month_start("ts_epoch")
+    known = ratings.where(F.col("user_id").isNotNull() & month.isNotNull())
+    return known.groupBy(month.alias("month")).agg(F.hll_sketch_agg("user_id", MONTH_SKETCH_BITS).alias("raters"))
+
+
+def approx_distinct_raters_per_month_span(sketches: DataFrame) -> DataFrame:
+    """Estimated number of different raters in every span of months, from ``monthly_rater_sketches`` alone."""
+    # One row per month is all there is, so a window over the whole table does no harm.
+    starts = F.collect_list("month").over(Window.orderBy("month"))
+    spans = sketches.withColumn("_starts", starts).withColumn("from_month", F.explode("_starts"))
+    so_far = Window.partitionBy("from_month").orderBy("month")
+    merged = spans.withColumn("_raters", F.hll_union_agg("raters").over(so_far))
+    return merged.select(
+        "from_month", F.col("month").alias("to_month"), F.hll_sketch_estimate("_raters").cast("double").alias("n_users_est")
+    )

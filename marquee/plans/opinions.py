@@ -50,7 +50,9 @@ def rating_shifts_per_movie(ratings: DataFrame, penalty: float = SHIFT_PENALTY)
         .groupBy("movie_id", month.alias("month"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(score).alias("total"), F.sum(score * score).alias("squares"))
     )
-    history = monthly.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("month", "n", "total", "squares"))).alias("_m"))
+    # Few bytes but much work: spread it as widely as other shuffles.
+    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    history = monthly.repartition(parts, "movie_id").groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("month", "n", "total", "squares"))).alias("_m"))
     runs = best_runs(F.col("_m.n"), F.col("_m.total"), F.col("_m.squares"), F.lit(float(penalty)))
     cut = history.select("movie_id", "_m", runs.alias("_runs"))
     shifts = cut.select("movie_id", "_m", "_runs", F.posexplode("_runs").alias("_at", "_run")).where("_at > 0")

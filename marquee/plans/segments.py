@@ -17,7 +17,8 @@ from marquee.functions.codes import decode_age_band, decode_occupation
 from marquee.functions.time import season_of, utc_date, utc_month_start
 from marquee.functions.titles import release_decade
 from marquee.operators.aggregates import joined_counts, mean_of, movie_score_stats
-from marquee.operators.joins import WEIGHT, weighted_genres
+from marquee.operators.joins import WEIGHT, weighted_genres, weighted_movies, weighted_users
+from marquee.operators.skew import split_join
 from marquee.operators.topk import check_k, count_order, top_k
 from marquee.plans.reports import COUNT_COLUMNS, DEFAULT_K, DEFAULT_THRESHOLD, rank_best_rated
 from marquee.schema import GENRES
@@ -297,3 +298,30 @@ def top_by_rating_year(ratings: DataFrame, users: DataFrame, movies: DataFrame,
         rating_filter=F.col("ts_epoch").isNotNull(),
     )
     return _top_per(counts, ["year"], k).select("year", *COUNT_COLUMNS)
+
+
+def rating_totals_all_segments(ratings: DataFrame, users: DataFrame, movies: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Rows, users and mean score for every combination of age band, gender, occupation and season, with all subtotals.
+
+    ``grouped_by`` names the columns that a row is grouped by, so a null value
+    is told apart from a column that a subtotal leaves out. Ratings are summed
+    per user and season first; only these sums go into the 16 groupings.
+    """
+    columns = ["age_code", "gender", "occupation_code", "season"]
+    rows = split_join(ratings.where(F.col("user_id").isNotNull()), weighted_movies(movies, attrs=()), "movie_id")
+    scored = F.when(F.col("rating").isNotNull(), F.col(WEIGHT))
+    per_user = rows.groupBy("user_id", season_of("ts_epoch", tz).alias("season")).agg(
+        F.sum(WEIGHT).alias("_rows"), F.sum(scored).alias("_scores"), F.sum(F.col("rating") * scored).alias("_total")
+    )
+    known = split_join(per_user, weighted_users(users, SEGMENT_ATTRIBUTES), "user_id")
+    total, scores = (F.sum(F.col(c) * F.col(WEIGHT)) for c in ("_total", "_scores"))
+    return (
+        known.cube(*columns)
+        .agg(
+            F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]).alias("grouped_by"),
+            F.sum(F.col("_rows") * F.col(WEIGHT)).alias("n_rows"),
+            F.count_distinct("user_id").alias("n_users"),
+            (total / scores).alias("mean_rating"),
+        )
+        .select("grouped_by", *columns, "n_rows", "n_users", "mean_rating")
+    )
