@@ -471,3 +471,8 @@ def approx_distinct_raters_per_month_span(spark: SparkSession, folder: str, stor
     """Estimated number of different raters in every span of months; writes the monthly sketches it is read from."""
     sketches = approximate.monthly_rater_sketches(read_table(spark, folder, "ratings"))
     return approximate.approx_distinct_raters_per_month_span(write_run(sketches, store or scratch_path(spark, "raters")))
+
+
+def movies_loved_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 pairs, triples and quadruples of movies that most users gave five stars."""
+    return similar.movies_loved_together(read_table(spark, folder, "ratings"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import approximate
 from marquee.sources.tables import load_tables, read_table
@@ -65,3 +66,26 @@ def test_distinct_users_per_segment(spark, data_root, folder):
     assert set(got) == {(a, g) for a, g, _ in exact}
     for a, g, n in exact:
         assert abs(got[(a, g)] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_raters_in_any_span_of_months_within_five_percent(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    sketches = approximate.monthly_rater_sketches(read_table(spark, path, "ratings"))
+    got = {tuple(r)[:2]: r.n_users_est for r in approximate.approx_distinct_raters_per_month_span(sketches).select(
+        F.date_format(F.to_utc_timestamp("from_month", "America/Denver"), "yyyy-MM"),
+        F.date_format(F.to_utc_timestamp("to_month", "America/Denver"), "yyyy-MM"),
+        "n_users_est",
+    ).collect()}
+    _, rows = duckdb_rows(path, """SELECT DISTINCT strftime(make_timestamp(ts_epoch * 1000000), '%Y-%m'), user_id FROM ratings
+                                   WHERE ts_epoch IS NOT NULL AND user_id IS NOT NULL""")
+    raters = {}
+    for month, user in rows:
+        raters.setdefault(month, set()).add(user)
+    months = sorted(raters)
+    assert len(got) == len(months) * (len(months) + 1) // 2
+    for i, first in enumerate(months):
+        seen = set()
+        for last in months[i:]:
+            seen |= raters[last]
+            assert abs(got[first, last] - len(seen)) <= 0.05 * len(seen)

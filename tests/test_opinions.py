@@ -10,8 +10,10 @@ from itertools import combinations
 
 import pytest
 
+from marquee.operators.frequent_sets import top_sets
 from marquee.operators.overlap import top_overlaps
 from marquee.operators.runs import cut_into_runs
+from marquee.plans.lockstep import lockstep_raters
 from marquee.plans.opinions import rating_shifts_per_movie
 
 RATINGS = "user_id long, movie_id long, rating int, ts_epoch long"
@@ -72,3 +74,26 @@ def test_overlaps_do_not_depend_on_how_the_work_is_cut(spark, cell_work, part_me
     df = spark.createDataFrame(pairs, "item long, member long")
     assert Counter(map(tuple, top_overlaps(df, 4, cell_work, part_members).collect())) == want
     assert top_overlaps(df.limit(0), 4).count() == 0
+
+
+@pytest.mark.parametrize("items, baskets, share", [(25, 40, 0.5), (9, 200, 0.4), (5, 3, 0.6), (3, 9, 0.9)])
+def test_top_sets_are_those_of_a_full_count(spark, items, baskets, share):
+    random.seed(items)
+    held = {b: sorted(i * i for i in range(items) if random.random() < share) for b in range(baskets)}
+    want = Counter()
+    for size in (2, 3, 4):
+        counts = Counter(c for items in held.values() for c in combinations(items, size))
+        best = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:6]
+        want.update((size, i + 1, c, n) for i, (c, n) in enumerate(best))
+    pairs = [(b, i) for b, items in held.items() for i in items]
+    df = spark.createDataFrame(pairs + pairs[:5] + [(None, 1), (1, None)], "basket long, item long")
+    assert Counter((r.size, r.position, tuple(r["items"]), r.n) for r in top_sets(df, 6, 4).collect()) == want
+
+
+def test_users_in_lockstep_are_found_and_ordinary_ones_are_not(spark):
+    # Made-up users: 1 to 3 are a ring; everyone rates movie 8 at one absurd time; 50 and 51 agree twice only.
+    rows = [(u, m, 5, 1000 * m + 100 * u) for u in (1, 2, 3) for m in (1, 2, 8)]
+    rows += [(u, 8, 5, 0) for u in range(1, 60)] + [(u, 100 + u, 5, 0) for u in range(1, 60)]
+    rows += [(50, 1, 3, 10**9), (51, 1, 3, 10**9 + 300)] + rows[:5] + [(None, 1, 5, 0), (4, 1, None, 0)]
+    got = lockstep_raters(spark.createDataFrame(rows, RATINGS)).collect()
+    assert {tuple(r) for r in got} == {(1, 2, 3), (1, 3, 3), (2, 3, 3)}
