@@ -19,7 +19,8 @@ import base64
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,17 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Letters and digits that Unicode 16 added to what Python 3.13 knows, as first and last code points.
+NEW_LETTERS = (
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+)
+NEW_NUMBERS = (
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+    (0x1E5F1, 0x1E5FA),
+)
 SHORT_CONTRACTIONS = ("s", "t", "m", "d")
 LONG_CONTRACTIONS = ("re", "ve", "ll")
 
@@ -45,6 +57,8 @@ _BLOCK = 64
 _CHUNK = 1 << 20
 _CACHE = 1 << 18
 _ROWS = 256
+# Pieces with more bytes are merged one by one, in order of a heap.
+_LONG = 2000
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -95,6 +109,9 @@ def _classes() -> np.ndarray:
     first = np.array([unicodedata.category(chr(c))[0] for c in range(sys.maxunicode + 1)])
     kinds[first == "L"] = LETTER
     kinds[first == "N"] = NUMBER
+    for kind, added in ((LETTER, NEW_LETTERS), (NUMBER, NEW_NUMBERS)):
+        for start, end in added:
+            kinds[start : end + 1] = kind
     kinds[[ord(c) for c in WHITE_SPACE]] = MORE
     return kinds
 
@@ -177,7 +194,9 @@ class BytePairs:
         out = [b""] * len(pieces)
         todo = []
         for i, rank in enumerate(map(self.ranks.get, pieces)):
-            if rank is None:
+            if rank is None and len(pieces[i]) > _LONG:
+                out[i] = self._merge_long(pieces[i])
+            elif rank is None:
                 todo.append(i)
             else:
                 out[i] = rank.to_bytes(4, sys.byteorder)
@@ -195,6 +214,34 @@ class BytePairs:
             at = end
         return out
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.merged.tolist()))
+
+    def _merge_long(self, piece: bytes) -> bytes:
+        """Token ids of a long piece. Each merge looks at two new pairs only, so time grows little faster than length."""
+        known = self._rank_of_pair
+        ids = self.of_byte[np.frombuffer(piece, np.uint8)].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        # (rank, place, left, right); a pair that has changed since is passed over.
+        pairs = zip(range(len(ids)), ids, ids[1:])
+        waiting = [(known[k], i, a, b) for i, a, b in pairs if (k := a << 32 | b) in known]
+        heapify(waiting)
+        while waiting:
+            rank, at, left, right = heappop(waiting)
+            gone = after[at]
+            if ids[at] != left or gone == len(ids) or ids[gone] != right:
+                continue
+            ids[at], ids[gone] = rank, -1
+            after[at] = following = after[gone]
+            if following < len(ids):
+                before[following] = at
+                if (key := rank << 32 | ids[following]) in known:
+                    heappush(waiting, (known[key], at, rank, ids[following]))
+            if (previous := before[at]) >= 0 and (key := ids[previous] << 32 | rank) in known:
+                heappush(waiting, (known[key], previous, ids[previous], rank))
+        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
+
     def _merge_group(self, pieces: list[bytes], places: list[int], out: list[bytes]) -> None:
         sizes = np.array([len(p) for p in pieces])
         width = int(sizes.max())
