@@ -6,7 +6,8 @@ Three patterns find credentials by their form: assignments to names such as
 long unbroken string; the counts of its characters are updated as one
 character enters and one leaves, and the Shannon entropy follows from the
 changed counts. The limit depends on the characters that the string is made
-of. Strings on the allow-list (identifiers, placeholders, alphabets) are not
+of. What the other patterns found is cut out first, and what is left of the
+string on either side is measured on its own. Strings on the allow-list (identifiers, placeholders, alphabets) are not
 reported as ``entropy``.
 
 Everything is a Spark SQL expression, so texts never leave the JVM.
@@ -15,6 +16,7 @@ Everything is a Spark SQL expression, so texts never leave the JVM.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,17 @@ HEX = "(?<![0-9a-f])[0-9a-f]{24,}"
 LONG_STRING = "(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}"
 MIN_ASSIGNED = 6
 
+# What is cut out of a text is overwritten by noncharacters, which texts do not hold. They tell digits, letters
+# up to f, capitals and the rest apart, so that a span which reaches into a cut is still found as a whole.
+_OVERWRITE = {
+    "\ufdd0": "0123456789",
+    "\ufdd1": "abcdef",
+    "\ufdd2": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "\ufdd3": "ghijklmnopqrstuvwxyz+/_.=-:\"' ",
+}
+HEX_OR_CUT = "(?<![0-9a-f\ufdd0\ufdd1])[0-9a-f\ufdd0\ufdd1]{24,}"
+ACCESS_OR_CUT = "AKIA[A-Z0-9\ufdd0\ufdd2]{16,}"
+
 WINDOW = 20
 # (characters of the string, least bits per character in any window). The first match counts.
 ENTROPY_LIMITS = (
@@ -47,44 +60,66 @@ ALLOWED = (
 REPLACEMENT = "[removed]"
 # Long strings are measured in overlapping pieces, so that finding a character stays quick.
 _PIECE = 500
+# Places are added up within runs of so many matches, then over the runs.
+_RUN = 500
 
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, matches: Column, kind: str, keep=None) -> Column:
-    """Spans of ``matches`` in ``text``: their places follow from the lengths between them."""
-    between = F.split(text, pattern, -1)
-    sizes = F.transform(
-        F.arrays_zip(matches.alias("found"), F.slice(between, 1, F.size(matches)).alias("before")),
+def _sizes(text: Column, pattern: str, matches: Column, keep: Callable[[Column], Column] | None) -> Column:
+    """For each of ``matches`` in ``text``: what lies before it since the last one, its length, and whether it counts."""
+    return F.transform(
+        F.arrays_zip(matches.alias("found"), F.slice(F.split(text, pattern, -1), 1, F.size(matches)).alias("before")),
         lambda x: F.struct(
             F.length(x["before"]).alias("skip"),
             F.length(x["found"]).alias("size"),
             (F.lit(True) if keep is None else keep(x["found"])).alias("keep"),
         ),
     )
-    placed = F.aggregate(
-        sizes,
-        F.struct(F.lit(0).alias("at"), F.lit(None).cast(_SPAN).alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + x["skip"] + x["size"]).alias("at"),
-            F.when(
-                x["keep"],
-                F.concat(
-                    F.coalesce(acc["spans"], F.array().cast(_SPAN)),
-                    F.array(
-                        F.struct(
-                            (acc["at"] + x["skip"]).alias("start"),
-                            F.lit(KINDS.index(kind)).alias("kind"),
-                            (acc["at"] + x["skip"] + x["size"]).alias("end"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(acc["spans"])
-            .alias("spans"),
-        ),
-    )["spans"]
-    return F.when(F.size(matches) > 0, F.coalesce(placed, F.array().cast(_SPAN))).otherwise(F.array().cast(_SPAN))
+
+
+def _runs(sizes: Column, kind: str) -> Column:
+    """Spans of the matches that count, in runs of ``_RUN`` matches, each placed from the start of its run."""
+
+    def place(acc: Column, x: Column) -> Column:
+        start = acc["at"] + x["skip"]
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (start + x["size"]).alias("end"))
+        spans = F.when(x["keep"], F.array_append(acc["spans"], span)).otherwise(acc["spans"])
+        return F.struct((start + x["size"]).alias("at"), spans.alias("spans"))
+
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    firsts = F.when(F.size(sizes) > 0, F.sequence(F.lit(1), F.size(sizes), F.lit(_RUN))).otherwise(F.array().cast("array<int>"))
+    return F.transform(firsts, lambda first: F.aggregate(F.slice(sizes, first, F.lit(_RUN)), empty, place))
+
+
+def _spans(runs: Column) -> Column:
+    """The spans of all ``runs``, each moved to where its run starts."""
+    starts = F.aggregate(
+        runs, F.array(F.lit(0)), lambda acc, run: F.array_append(acc, F.element_at(acc, -1) + run["at"])
+    )
+
+    def moved(run: Column, by: Column) -> Column:
+        return F.transform(
+            run["spans"], lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"))
+        )
+
+    placed = F.transform(F.arrays_zip(runs.alias("run"), F.slice(starts, 1, F.size(runs)).alias("by")), lambda x: moved(x["run"], x["by"]))
+    return F.flatten(placed)
+
+
+def _cut(text: Column, pattern: str, matches: Column, counts: Column | None = None) -> Column:
+    """``text`` with each of the ``matches`` of ``pattern`` overwritten, so that all other characters keep their places.
+
+    ``counts`` may tell for each match whether it is to go.
+    """
+    signs, overwritten = "".join(_OVERWRITE.values()), "".join(new * len(old) for new, old in _OVERWRITE.items())
+    gone = F.transform(matches, lambda found: F.translate(found, signs, overwritten))
+    if counts is not None:
+        gone = F.transform(
+            F.arrays_zip(matches.alias("found"), counts.alias("counts")),
+            lambda x: F.when(x["counts"], F.translate(x["found"], signs, overwritten)).otherwise(x["found"]),
+        )
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), gone, lambda before, cut: F.concat(before, F.coalesce(cut, F.lit("")))), "")
 
 
 def _highest_entropy(piece: Column) -> Column:
@@ -126,34 +161,55 @@ def looks_random(found: Column) -> Column:
     return ~allowed & random
 
 
+def _long_enough(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment, ASSIGN, 1)) >= MIN_ASSIGNED
+
+
+def _long_enough(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment, ASSIGN, 1)) >= MIN_ASSIGNED
+
+
+def _search(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` as ``_doc``, its ``_spans``, and ``_rest``, the text of which everything found is overwritten."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
+    patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "entropy": LONG_STRING}
+    keep = {"assign": _long_enough, "entropy": looks_random}
+
+    def found(rows: DataFrame, kind: str, column: str) -> DataFrame:
+        rows = rows.withColumn(f"_found_{kind}", F.regexp_extract_all(column, F.lit(patterns[kind]), F.lit(0)))
+        sizes = _sizes(F.col(column), patterns[kind], F.col(f"_found_{kind}"), keep.get(kind))
+        return rows.withColumn(f"_sizes_{kind}", sizes)
+
+    for kind in KINDS[:3]:
+        rows = found(rows, kind, "_text")
+    # Few texts hold anything; only these are cut, one pattern after another.
+    held = F.size("_found_assign") + F.size("_found_access") + F.size("_found_hex") > 0
+    cut = _cut(F.col("_text"), ASSIGN, F.col("_found_assign"), F.col("_sizes_assign.keep"))
+    rows = rows.withColumn("_rest", F.when(held, cut).otherwise(F.col("_text")))
+    for pattern in (HEX_OR_CUT, ACCESS_OR_CUT):
+        cut = _cut(F.col("_rest"), pattern, F.regexp_extract_all("_rest", F.lit(pattern), F.lit(0)))
+        rows = rows.withColumn("_rest", F.when(held, cut).otherwise(F.col("_rest")))
+    rows = found(rows, "entropy", "_rest")
+    rows = rows.withColumns({f"_runs_{k}": _runs(F.col(f"_sizes_{k}"), k) for k in KINDS})
+    random = F.exists("_sizes_entropy", lambda x: x["keep"])
+    cut = _cut(F.col("_rest"), LONG_STRING, F.col("_found_entropy"), F.col("_sizes_entropy.keep"))
+    return rows.select(
+        "_doc",
+        F.array_sort(F.concat(*[_spans(F.col(f"_runs_{k}")) for k in KINDS])).alias("_spans"),
+        F.when(random, cut).otherwise(F.col("_rest")).alias("_rest"),
+    )
+
+
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``secret_spans``: array of (start, kind, end) by start, then by kind.
 
     Places count code points and ``end`` is exclusive; ``kind`` is an index
     into ``KINDS``. Spans of one kind never overlap, and an ``entropy`` span
     never overlaps one of another kind. A null or empty text has no spans.
-    Every column of ``docs`` is kept; the result's name must be free.
+    Every column of ``docs`` is kept, except one named ``secret_spans``.
     """
-    column = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "entropy": LONG_STRING}
-    found = docs.withColumns(
-        {f"_found_{k}": F.regexp_extract_all(column, F.lit(p), F.lit(0)) for k, p in patterns.items()}
-    )
-    long_enough = lambda m: F.length(F.regexp_extract(m, ASSIGN, 1)) >= MIN_ASSIGNED
-    keep = {"assign": long_enough, "entropy": looks_random}
-    placed = found.withColumns(
-        {f"_spans_{k}": _spans(column, p, F.col(f"_found_{k}"), k, keep.get(k)) for k, p in patterns.items()}
-    )
-    base = F.concat(*[F.col(f"_spans_{k}") for k in KINDS[:3]])
-    apart = F.filter(
-        "_spans_entropy",
-        lambda e: ~F.exists(F.col("_spans_base"), lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])),
-    )
-    return (
-        placed.withColumn("_spans_base", base)
-        .withColumn("secret_spans", F.array_sort(F.concat("_spans_base", apart)))
-        .drop("_spans_base", *[f"_{part}_{k}" for k in KINDS for part in ("found", "spans")])
-    )
+    given = [F.col("_doc")[c].alias(c) for c in docs.columns if c != "secret_spans"]
+    return _search(docs, text).select(*given, F.col("_spans").alias("secret_spans"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -167,23 +223,9 @@ def spans_text(spans: Column) -> Column:
 def remove_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``REPLACEMENT``; all rows and columns stay.
 
-    Overlapping spans are replaced once. Texts without secrets, null ones
-    included, stay as they are.
+    Secrets that overlap or touch are replaced together. Texts without
+    secrets, null ones included, stay as they are.
     """
-    whole = F.col(f"`{text}`")
-    rebuilt = F.aggregate(
-        F.col("secret_spans"),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= acc["at"],
-                F.concat(acc["out"], F.substr(whole, acc["at"] + 1, s["start"] - acc["at"]), F.lit(REPLACEMENT)),
-            )
-            .otherwise(acc["out"])
-            .alias("out"),
-        ),
-        lambda acc: F.concat(acc["out"], F.substr(whole, acc["at"] + 1)),
-    )
-    cleaned = F.when(F.size("secret_spans") > 0, rebuilt).otherwise(whole)
-    return find_secrets(docs, text).withColumn(text, cleaned).drop("secret_spans")
+    clean = F.regexp_replace("_rest", f"[{''.join(_OVERWRITE)}]+", REPLACEMENT)
+    cleaned = F.when(F.size("_spans") > 0, clean).otherwise(F.col("_doc")[text])
+    return _search(docs, text).select(*[(cleaned if c == text else F.col("_doc")[c]).alias(c) for c in docs.columns])
