@@ -1,9 +1,12 @@
 """Recognising licence texts by the digest of their canonical form.
 
 Two copies of a licence differ in case, punctuation, line breaks, spelling
-and the copyright line. The canonical form removes those differences, so an
+and the copyright notice. The canonical form removes those differences, so an
 entire text can be looked up by its digest in a table of known licences with
-an ordinary join. Notices of one line ("Released under the ... License.") are
+an ordinary join. Notices are known by their form, not by the line they are on,
+and each text is looked up with its notices as well as without, since some
+licences carry one of their own that may stand anywhere once lines are broken
+anew. Notices of one line ("Released under the ... License.") are
 looked up in the same way, line by line.
 """
 
@@ -76,17 +79,29 @@ ADDRESSES = (
     "675 Mass Ave, Cambridge, MA 02139, USA",
 )
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©|all rights reserved)[^\n]*$"
+# The word or sign with a year or a placeholder, or word and sign together, at the start of a line. A notice ends with
+# its line, or with its paragraph if that is short.
+_SIGN = r"(?:\(c\)|©)"
+_YEAR = r"(?:\d\d(?:\d\d|yy)|year|yyyy)\b"
+NOTICE = (
+    rf"(?im)^[^\p{{L}}\p{{N}}\n]*(?:(?:copyright\W*{_SIGN}|(?:copyright\b|{_SIGN})[^\p{{L}}\p{{N}}\n]*{_YEAR})[^\n]*"
+    r"(?:(?:\n[^\n]*\S[^\n]*){1,3}(?=\n\s*\n))?|all rights reserved\W*$)"
+)
 
 
 def canonical(text: Column) -> Column:
-    """``text`` in lower case with single blanks for punctuation, without copyright lines, one spelling per word."""
-    out = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
+    """``text`` in lower case with single blanks for punctuation and line breaks, one spelling per word."""
+    out = F.lower(text)
     for spelling, canon in EQUIVALENT_SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(canon))
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 
+def without_notices(text: Column) -> Column:
+    """``text`` without its copyright notices."""
+    return F.regexp_replace(text, NOTICE, "")
+
+
 def _variants(license_id: str, text: str) -> set[str]:
     """``text`` under each usual heading, with each address or list mark, and with or without what follows its terms."""
     first, _, rest = text.partition("\n")
@@ -124,12 +139,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def scan_licenses(docs: DataFrame, licenses: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, text_digest, license_id and notices.
 
+    ``text_digest`` is that of the text without copyright notices.
     ``license_id`` names the licence that the entire text is (null if none is
     known), ``notices`` lists the licences that any of its lines is, sorted.
     If several known texts share a digest, the least id counts. A null or
     empty text matches nothing. Other columns of ``docs`` are not read.
     """
-    known = licenses.select("license_id", canonical(F.col("text")).alias("canon")).where(F.col("canon") != "")
+    forms = F.explode(F.array("text", without_notices(F.col("text"))))
+    known = licenses.select("license_id", forms.alias("text")).select("license_id", canonical(F.col("text")).alias("canon"))
+    known = known.where(F.col("canon") != "")
     known = known.groupBy(F.sha2("canon", 256).alias("digest"), F.length("canon").alias("size")).agg(
         F.min("license_id").alias("license_id")
     )
@@ -140,13 +158,15 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_column: str = "doc_id
         F.monotonically_increasing_id().alias("_row"),
         F.col(f"`{id_column}`").alias(id_column),
         canonical(whole).alias("_canon"),
+        F.when(whole.rlike(NOTICE), canonical(without_notices(whole))).alias("_bare"),
         F.transform(F.split(whole, "\n"), canonical).alias("_lines"),
         sizes.alias("_sizes"),
     )
     digests = canonised.select(
         "_row",
         id_column,
-        F.sha2("_canon", 256).alias("text_digest"),
+        F.sha2(F.coalesce("_bare", "_canon"), 256).alias("text_digest"),
+        F.sha2("_canon", 256).alias("_whole"),
         F.transform(F.filter("_lines", lambda x: F.array_contains("_sizes", F.length(x))), lambda x: F.sha2(x, 256)).alias("_lines"),
     )
     units = digests.select(
@@ -155,7 +175,9 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, id_column: str = "doc_id
         "text_digest",
         F.explode(
             F.concat(
-                F.array(F.struct(F.lit(True).alias("entire"), F.col("text_digest").alias("digest"))),
+                F.transform(
+                    F.array_distinct(F.array("text_digest", "_whole")), lambda x: F.struct(F.lit(True).alias("entire"), x.alias("digest"))
+                ),
                 F.transform(F.array_distinct("_lines"), lambda x: F.struct(F.lit(False).alias("entire"), x.alias("digest"))),
             )
         ).alias("unit"),
