@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.llm import mixing, ngram_join, secrets, toxicity
 from marquee.llm.byte_bpe import Codec
 from marquee.llm.jobs import RANKS_FILE
-from marquee.sources.storage import scratch_path
+from marquee.sources.storage import scratch_path, stored
 from marquee.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -34,8 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates. Documents without words all stay."""
-    # Ids may be null or repeated, so rows are told apart by their place in the files.
-    rows = docs.select(*COLUMNS).withColumn("_row", F.monotonically_increasing_id())
+    # Ids may be null or repeated, so rows are numbered. The numbers are written, as they depend on how a read is split.
+    rows = stored(docs.select(*COLUMNS).withColumn("_row", F.monotonically_increasing_id()), scratch_path(spark, "numbered"))
     groups = ngram_join.near_duplicate_groups(
         rows.select(F.col("_row").alias("doc_id"), "text"), DUPLICATE_SIMILARITY, DUPLICATE_WORDS
     )

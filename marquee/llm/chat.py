@@ -173,7 +173,7 @@ def read_turn(formatted: str) -> tuple[str, str]:
 
 
 _SUMMARY = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
 
@@ -187,7 +187,7 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         done = []
         for conv, piece, start, end in zip(batch.conv_id, batch.formatted, batch.loss_start, batch.loss_end):
-            conv = None if pd.isna(conv) else int(conv)
+            conv = None if pd.isna(conv) else conv
             if conv != now:
                 done += finished()
                 now, row, turns, loss = conv, [conv, 0, 0, 0], hashlib.sha256(), hashlib.sha256()
@@ -199,8 +199,8 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 trained = unescape(piece[int(start) : int(end)])
                 loss.update(trained.encode("utf-8", "replace"))
                 row[2] += len(trained)
-        yield pd.DataFrame(done, columns=_COLUMNS).astype({"conv_id": "Int64"})
-    yield pd.DataFrame(finished(), columns=_COLUMNS).astype({"conv_id": "Int64"})
+        yield pd.DataFrame(done, columns=_COLUMNS)
+    yield pd.DataFrame(finished(), columns=_COLUMNS)
 
 
 _COLUMNS = [x.split()[0] for x in _SUMMARY.split(", ")]
@@ -218,5 +218,8 @@ def summarise_formatted(formatted: DataFrame) -> DataFrame:
         formatted.select("conv_id", "turn", "formatted", "loss_start", "loss_end")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "formatted")
+        # Ids go through pandas as text, which also holds large ones next to nulls.
+        .withColumn("conv_id", F.col("conv_id").cast("string"))
         .mapInPandas(_summaries, _SUMMARY)
+        .withColumn("conv_id", F.col("conv_id").cast("long"))
     )

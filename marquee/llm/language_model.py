@@ -263,7 +263,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 n = np.diff(np.append(starts, len(ids)))
                 yield pd.DataFrame(
                     {
-                        "doc_id": rows.doc_id.astype("Int64").array,
+                        "doc_id": rows.doc_id.array,
                         "n_tokens": n,
                         "n_shared": n - np.array([len(r) for r in rare]),
                         "log_counts": np.add.reduceat(np.array(logs), starts),
@@ -272,8 +272,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     }
                 )
 
-    schema = "doc_id long, n_tokens long, n_shared long, log_counts double, log_classes double, rare array<binary>"
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Ids go through pandas as text, which also holds large ones next to nulls.
+    schema = "doc_id string, n_tokens long, n_shared long, log_counts double, log_classes double, rare array<binary>"
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     parts = materialise(texts.mapInPandas(scored, schema).withColumn("_row", F.monotonically_increasing_id()))
     others = (
         split_join(parts.select("_row", F.explode("rare").alias("word")), counts, "word")
@@ -282,7 +283,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
     return split_join(parts.drop("rare"), others, "_row", "left").select(
-        "doc_id",
+        F.col("doc_id").cast("long").alias("doc_id"),
         "n_tokens",
         (F.col("n_shared") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

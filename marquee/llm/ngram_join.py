@@ -110,7 +110,7 @@ def _summaries(words: int):
             sets = [shingle_set(t, words) for t in batch.text]
             n = [len(s) for s in sets]
             yield pd.DataFrame(
-                {"doc_id": batch.doc_id.astype("Int64"), "n_shingles": n, "node": pd.array([set_digest(s) for s in sets], "Int64"), "keys": [band_keys(s) for s in sets]}
+                {"doc_id": batch.doc_id, "n_shingles": n, "node": pd.array([set_digest(s) for s in sets], "Int64"), "keys": [band_keys(s) for s in sets]}
             )
 
     return summarise
@@ -142,11 +142,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     """
     percent = round(100 * similarity)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = materialise(
-        texts.mapInPandas(
-            _summaries(words), "doc_id long, n_shingles long, node long, keys array<long>"
-        )
+    # Ids go through pandas as text, which also holds large ones next to nulls.
+    found = texts.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        _summaries(words), "doc_id string, n_shingles long, node long, keys array<long>"
     )
+    sets = materialise(found.withColumn("doc_id", F.col("doc_id").cast("long")))
     distinct = sets.where("node is not null").dropDuplicates(["node"]).select("node", "keys")
     # Each set links to the one before it among those with the same key.
     lists = W.partitionBy("key").orderBy("node")
