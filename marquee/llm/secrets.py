@@ -68,7 +68,7 @@ _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 def _sizes(text: Column, pattern: str, matches: Column, keep: Callable[[Column], Column] | None) -> Column:
     """For each of ``matches`` in ``text``: what lies before it since the last one, its length, and whether it counts."""
-    return F.transform(
+    sizes = F.transform(
         F.arrays_zip(matches.alias("found"), F.slice(F.split(text, pattern, -1), 1, F.size(matches)).alias("before")),
         lambda x: F.struct(
             F.length(x["before"]).alias("skip"),
@@ -76,6 +76,8 @@ def _sizes(text: Column, pattern: str, matches: Column, keep: Callable[[Column],
             (F.lit(True) if keep is None else keep(x["found"])).alias("keep"),
         ),
     )
+    # Most texts have no match and need not be searched again.
+    return F.when(F.size(matches) > 0, sizes).otherwise(F.array().cast("array<struct<skip:int,size:int,keep:boolean>>"))
 
 
 def _runs(sizes: Column, kind: str) -> Column:
