@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import graph
-from marquee.plans import activity, approximate, delivery, lockstep, merging, models, opinions, profiles, quality, recommend, reports, segments, similar, suite
+from marquee.plans import activity, approximate, cleaning, delivery, leniency, lockstep, merging, models, opinions, profiles
+from marquee.plans import quality, recommend, refresh, reports, segments, similar, suite, trending
 from marquee.sources.runs import write_run
 from marquee.sources.storage import materialise, scratch_path
 from marquee.sources.tables import table_path
@@ -476,3 +477,27 @@ def approx_distinct_raters_per_month_span(spark: SparkSession, folder: str, stor
 def movies_loved_together(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 pairs, triples and quadruples of movies that most users gave five stars."""
     return similar.movies_loved_together(read_table(spark, folder, "ratings"))
+
+
+def clean_report_suite(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The report suite over clean copies of the tables; writes the copies and 24 CSV folders."""
+    store = store or scratch_path(spark, "clean")
+    cleaned = cleaning.clean_tables(*load_tables(spark, folder))
+    tables = [write_run(table, table_path(store, name)) for name, table in zip(("ratings", "users", "movies"), cleaned)]
+    return suite.run_report_suite(*tables, f"{store}/reports")
+
+
+def trending_movies_by_day(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The 10 movies that trend after each delivery of the rating feed; a vote counts half after a week."""
+    return trending.trending_movies_by_day(read_table(spark, folder, "rating_feed"), store or scratch_path(spark, "trending_by_day"))
+
+
+def refresh_reports_daily(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """What each delivery of the rating feed changes in the report suite, which is kept current in ``store``."""
+    feed = read_table(spark, folder, "rating_feed")
+    return refresh.refresh_reports_daily(*load_tables(spark, folder), feed, store or scratch_path(spark, "refreshed"))
+
+
+def leniency_adjusted_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score of each movie, and the same with strict and lenient raters evened out."""
+    return leniency.leniency_adjusted_scores(read_table(spark, folder, "ratings"))

@@ -9,7 +9,8 @@ and towards no other, exactly as when each report joins on its own.
 
 ``scope`` columns (for example a delivery folder) partition every join,
 aggregation and ranking, so several independent data sets are processed in
-one job without mixing.
+one job without mixing. ``per`` columns (for example a day) split the ratings
+and rankings only: all of them share the users and movies.
 """
 
 from __future__ import annotations
@@ -75,8 +76,9 @@ def movie_profile(
     occupation_code: int = DEFAULT_OCCUPATION,
     tz: str = "UTC",
     scope: Sequence[str] = (),
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per (scope, movie_id) with every measure the six reports rank."""
+    """One row per (scope, per, movie_id) with every measure the six reports rank."""
     check_season(season)
     user_weights = (
         users.where(F.col("user_id").isNotNull())
@@ -90,14 +92,14 @@ def movie_profile(
         )
     )
     r = ratings.where(F.col("movie_id").isNotNull()).select(
-        *scope, "user_id", "movie_id", "rating", (season_of("ts_epoch", tz) == F.lit(season)).alias("in_season")
+        *scope, *per, "user_id", "movie_id", "rating", (season_of("ts_epoch", tz) == F.lit(season)).alias("in_season")
     )
     joined = split_join(r, user_weights, [*scope, "user_id"], "left")
 
     def total(c: Column) -> Column:
         return F.coalesce(F.sum(c), F.lit(0).cast("long"))
 
-    return joined.groupBy(*scope, "movie_id").agg(
+    return joined.groupBy(*scope, *per, "movie_id").agg(
         F.count("rating").alias("n_scores"),
         F.sum("rating").alias("score_sum"),
         total(F.col("w_all")).alias("n_joined"),
@@ -125,41 +127,43 @@ def suite_from_profile(
     threshold: int = DEFAULT_THRESHOLD,
     genres: Sequence[str] = GENRES,
     scope: Sequence[str] = (),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Rank the per-movie profile into the 24 labelled report outputs."""
     check_k(k)
+    groups = [*scope, *per]
     per_title = profile.join(weighted_movies(movies, scope=scope), [*scope, "movie_id"])
     w = F.col(WEIGHT)
 
     scored = per_title.select(
-        *scope,
+        *groups,
         "movie_id",
         "title",
         (F.col("n_scores") * w).alias("n_ratings"),
         format_score(mean_of(F.col("score_sum"), F.col("n_scores"))).alias("avg_rating"),
     ).where(F.col("n_ratings") > F.lit(threshold))
-    best = top_k(scored, k, score_order(), by=scope)
-    parts = [_labelled(best, F.lit(BEST_RATED), scope)]
+    best = top_k(scored, k, score_order(), by=groups)
+    parts = [_labelled(best, F.lit(BEST_RATED), groups)]
 
     segments = [(AGE_BAND, "n_age"), (SEASON, "n_season"), (OCCUPATION, "n_occupation"),
                 (MALE, "n_male"), (FEMALE, "n_female")]
     stacked = per_title.select(
-        *scope,
+        *groups,
         "movie_id",
         "title",
         F.explode(
             F.array(*[F.struct(F.lit(name).alias("output"), (F.col(c) * w).alias("n_ratings")) for name, c in segments])
         ).alias("s"),
-    ).select(*scope, "movie_id", "title", "s.output", "s.n_ratings")
-    counted = top_k(stacked.where(F.col("n_ratings") > 0), k, count_order(), by=[*scope, "output"])
-    parts.append(_labelled(counted, F.col("output"), scope))
+    ).select(*groups, "movie_id", "title", "s.output", "s.n_ratings")
+    counted = top_k(stacked.where(F.col("n_ratings") > 0), k, count_order(), by=[*groups, "output"])
+    parts.append(_labelled(counted, F.col("output"), groups))
 
     per_genre = profile.where(F.col("n_joined") > 0).join(
         weighted_genres(movies, list(genres), scope=scope), [*scope, "movie_id"]
     )
-    genre_counts = per_genre.select(*scope, "genre", "movie_id", "title", (F.col("n_joined") * w).alias("n_ratings"))
-    ranked = top_k(genre_counts, k, [F.col("n_ratings").desc()], by=[*scope, "genre"], ties=True, rank_col="rank")
-    parts.append(_labelled(ranked, F.concat(F.lit(GENRE_PREFIX), F.col("genre")), scope))
+    genre_counts = per_genre.select(*groups, "genre", "movie_id", "title", (F.col("n_joined") * w).alias("n_ratings"))
+    ranked = top_k(genre_counts, k, [F.col("n_ratings").desc()], by=[*groups, "genre"], ties=True, rank_col="rank")
+    parts.append(_labelled(ranked, F.concat(F.lit(GENRE_PREFIX), F.col("genre")), groups))
 
     out = parts[0]
     for p in parts[1:]:

@@ -14,6 +14,7 @@ import re
 import time
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,3 +56,21 @@ def read_parts(spark: SparkSession, path: str, key: str, schema: T.StructType) -
     newest = listed.groupBy(key).agg(F.max(RUN).alias(RUN))
     rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(RUN, T.LongType())])).parquet(f"{path}/{_ROWS}")
     return rows.join(newest, [key, RUN], "left_semi").drop(RUN)
+
+
+def last_part(spark: SparkSession, path: str, key: str, schema: T.StructType) -> tuple[object, DataFrame] | None:
+    """The greatest ``key`` that a table written by parts has, with its rows; None if nothing was written yet.
+
+    Reads the rows of one run only, however many there are.
+    """
+    try:
+        listed = spark.read.schema(T.StructType([schema[key], T.StructField(RUN, T.LongType())])).parquet(f"{path}/{_PARTS}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = listed.agg(F.max(F.struct(key, RUN)).alias("last")).first()["last"]
+    if last is None:
+        return None
+    rows = spark.read.schema(schema).parquet(f"{path}/{_ROWS}/{RUN}={last[RUN]}")
+    return last[key], rows.where(F.col(key) == F.lit(last[key]))
