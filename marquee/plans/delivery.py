@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.text import is_blank, is_decimal_text, is_integer_text, split_fields, strip_one_cr
 from marquee.operators.skew import split_join
@@ -213,15 +214,19 @@ def report_suite_from_delivery(lines: DataFrame, k: int = suite.DEFAULT_K, share
 def write_delivery_reports(reports: DataFrame, out_dir: str) -> list[str]:
     """Write each folder's 24 single-file CSV outputs under ``<out_dir>/<folder>/``.
 
-    ``reports`` is checkpointed first, so each small write reads the ranked
-    rows rather than recomputing them. Folders are the unit of delivery; the
-    folder list is one row per delivery.
+    ``reports`` is first dealt into one partition per folder, so each small
+    write reads only the ranked rows of its own delivery. Folders are the unit
+    of delivery; the folder list is one row per delivery.
     """
-    ranked = materialise(reports)
+    spark = reports.sparkSession
+    dealt = scratch_path(spark, "dealt_reports")
+    # By hash, as a folder's name may be empty, which a partition's name can't be.
+    reports.repartition("folder").withColumn("part", F.xxhash64("folder")).write.partitionBy("part").parquet(dealt)
+    ranked = spark.read.schema(T.StructType([*reports.schema, T.StructField("part", T.LongType())])).parquet(dealt)
     folders = [r[0] for r in ranked.select("folder").distinct().orderBy("folder").collect()]
     writes = []
     for folder in folders:
-        part = ranked.where(F.col("folder") == F.lit(folder))
+        part = ranked.where((F.col("part") == F.xxhash64(F.lit(folder))) & (F.col("folder") == F.lit(folder)))
         writes += suite.suite_writes(part, f"{out_dir.rstrip('/')}/{folder}")
     return suite.run_writes(writes)
 

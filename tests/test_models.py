@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from marquee.operators.model import latest_scores, predict_from_factors, rating_matrix_factors
+from marquee.operators.model import fit_biases, latest_scores, predict_from_factors, rating_matrix_factors
 from marquee.plans.models import DEFAULT_CUTOFF, predict_rating
 from marquee.sources.tables import load_tables, read_table
 
@@ -29,6 +29,22 @@ def test_predict_rating_beats_training_mean(spark, data_root):
     assert _rmse(got, "predicted") <= 0.95 * mean_rmse
 
 
+def test_repeated_ids_of_users_and_movies_weigh_their_ratings(spark):
+    # Made-up rows: user 1 stands twice in users, movie 7 three times in movies, user 3 and movie 9 nowhere.
+    ratings = spark.createDataFrame(
+        [(1, 7, 5, 0), (2, 7, 2, 0), (2, 8, 3, 0), (1, 8, 4, 0), (3, 7, 1, 0), (2, 9, 1, 0), (1, 8, 1, 10), (3, 8, 1, 10)],
+        "user_id long, movie_id long, rating int, ts_epoch long",
+    )
+    users = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "user_id long, zip string")
+    movies = spark.createDataFrame([(7, "x"), (7, "x"), (7, "y"), (8, None)], "movie_id long, title string")
+    train = ratings.where("ts_epoch < 10").join(users, "user_id").join(movies, "movie_id")
+    mean, by_user, by_movie = fit_biases(train.select("user_id", "movie_id", "rating"))
+    offsets = by_user.where("user_id = 1").first()["b_u"] + by_movie.where("movie_id = 8").first()["b_m"]
+    got = predict_rating(ratings, users, movies, cutoff=10).collect()
+    assert [(r.user_id, r.movie_id, r.rating) for r in got] == [(1, 8, 1)] * 2
+    assert all(abs(r.predicted - mean - offsets) < 1e-9 for r in got)
+
+
 def test_factors_predict_held_out_scores_better_than_the_mean(spark, data_root):
     scores = latest_scores(read_table(spark, f"{data_root}/sf0.01", "ratings"))
     held = F.abs(F.xxhash64("user_id", "movie_id")) % 5 == 0
@@ -52,8 +68,6 @@ def test_factors_keep_ids_beyond_32_bits(spark):
 
 
 def test_bias_model_without_training_rows(spark):
-    from marquee.operators.model import fit_biases
-
     empty = spark.createDataFrame([], "user_id long, movie_id long, rating int")
     mean, users, movies = fit_biases(empty)
     assert mean == 3.0 and users.count() == 0 and movies.count() == 0

@@ -8,9 +8,11 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from marquee.functions.time import season_of
 from marquee.plans import segments
 from marquee.sources.tables import read_table
 from marquee.streaming import queries as streams
+from marquee.streaming import runner
 from marquee.streaming.runner import batches, read_stream
 
 from compare import as_bag
@@ -51,6 +53,18 @@ def test_season_counts_resume(spark, data_root, scratch):
     assert as_bag(per_movie.collect()) == as_bag(want.collect())
 
 
+def test_old_batches_of_a_change_log_are_read_only_once(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(runner, "FOLD_BATCHES", 2)
+    ratings, got = _run_in_two_steps(spark, data_root, scratch, streams.stream_season_counts)
+    counts = ratings.where("movie_id IS NOT NULL").groupBy(season_of("ts_epoch").alias("season"), "movie_id").count()
+    want = as_bag(counts.collect())
+    assert as_bag(got.collect()) == want
+    state = os.path.join(scratch, "state")
+    again = runner.latest_per_key(spark, state, ["season", "movie_id"])
+    assert as_bag(again.collect()) == want
+    assert all("/folded/" in file for file in again.inputFiles())
+
+
 def test_dedup_resume_emits_each_row_once(spark, data_root, scratch):
     ratings, got = _run_in_two_steps(spark, data_root, scratch, streams.stream_dedup_ratings)
     assert as_bag(got.collect()) == as_bag(ratings.distinct().collect())
