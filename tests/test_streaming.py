@@ -60,9 +60,10 @@ def test_old_batches_of_a_change_log_are_read_only_once(spark, data_root, scratc
     want = as_bag(counts.collect())
     assert as_bag(got.collect()) == want
     state = os.path.join(scratch, "state")
-    again = runner.latest_per_key(spark, state, ["season", "movie_id"])
-    assert as_bag(again.collect()) == want
-    assert all("/folded/" in file for file in again.inputFiles())
+    # A made-up row in a folded batch goes unnoticed.
+    stray = spark.createDataFrame([("Nowhere", -1, 1)], "season string, movie_id long, n_ratings long")
+    stray.write.mode("append").parquet(f"{state}/out/batch_id=0")
+    assert as_bag(runner.latest_per_key(spark, state, ["season", "movie_id"]).collect()) == want
 
 
 def test_dedup_resume_emits_each_row_once(spark, data_root, scratch):
