@@ -7,8 +7,9 @@ training loss adds a penalty on the difference between the two scores, which
 moves the weight from the group terms to the words that insult.
 
 The model is a logistic regression on word frequencies. It is fitted on a
-bounded sample of labelled texts (``MAX_TRAINING``) and scores any number of
-texts in one pass.
+bounded sample of labelled texts (``MAX_TRAINING`` texts of at most
+``MAX_TRAINING_CHARS`` characters) and scores any number of texts of any length
+in one pass.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 # Labelled texts that the model is fitted on, at most; chosen by a hash of their id.
 MAX_TRAINING = 8192
+# Texts with more characters are only scored, so the sample's size is bounded too.
+MAX_TRAINING_CHARS = 50_000
 # A word takes part if its share of toxic texts is off by so many standard deviations.
 MIN_ASSOCIATION = 6.0
 MIN_TEXTS = 3
@@ -132,18 +135,21 @@ def fit(texts: Sequence[str | None], toxic: Sequence[int], fairness: float = FAI
     return Model(dict(zip(vocabulary, weights.tolist())), float(bias))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, where: Column | None = None, most: int = MAX_TRAINING) -> pd.DataFrame:
+def training_sample(
+    docs: DataFrame, labels: DataFrame, where: Column | None = None, most: int = MAX_TRAINING, longest: int = MAX_TRAINING_CHARS
+) -> pd.DataFrame:
     """Texts and labels (text, toxic) of at most ``most`` labelled documents, for which ``where`` holds.
 
-    Rows without an id or a label are left out. A document with different
-    labels counts as toxic.
+    Rows without an id or a label are left out, and so are texts of more than
+    ``longest`` characters. A document with different labels counts as toxic.
     """
     chosen = labels.where("doc_id is not null and toxic is not null")
     if where is not None:
         chosen = chosen.where(where)
     chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     # The list is bounded, so the texts need no shuffle.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").limit(most).select("text", "toxic").toPandas()
+    texts = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= longest).select("doc_id", "text")
+    return texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").limit(most).select("text", "toxic").toPandas()
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", score: str = "score") -> DataFrame:
