@@ -74,9 +74,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of those found by form, and all spans."""
     found = secrets.find_secrets(_documents(spark, folder).select("doc_id", "text")).select("doc_id", "secret_spans")
     by_form = F.filter("secret_spans", lambda s: s["kind"] < secrets.KINDS.index("entropy"))
+    kinds = F.col("secret_spans.kind")
     counts = [
-        F.size(F.filter("secret_spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(secrets.KINDS)
+        (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secrets.KINDS)
     ]
     return found.select(
         "doc_id",

@@ -167,10 +167,6 @@ def _long_enough(assignment: Column) -> Column:
     return F.length(F.regexp_extract(assignment, ASSIGN, 1)) >= MIN_ASSIGNED
 
 
-def _long_enough(assignment: Column) -> Column:
-    return F.length(F.regexp_extract(assignment, ASSIGN, 1)) >= MIN_ASSIGNED
-
-
 def _search(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` as ``_doc``, its ``_spans``, and ``_rest``, the text of which everything found is overwritten."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
