@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from marquee.operators.frequent_sets import top_sets
+from marquee.operators.frequent_sets import least_count, top_sets
 from marquee.operators.overlap import top_overlaps
 from marquee.operators.runs import cut_into_runs
 from marquee.plans.lockstep import lockstep_raters
@@ -97,3 +97,14 @@ def test_users_in_lockstep_are_found_and_ordinary_ones_are_not(spark):
     rows += [(50, 1, 3, 10**9), (51, 1, 3, 10**9 + 300)] + rows[:5] + [(None, 1, 5, 0), (4, 1, None, 0)]
     got = lockstep_raters(spark.createDataFrame(rows, RATINGS)).collect()
     assert {tuple(r) for r in got} == {(1, 2, 3), (1, 3, 3), (2, 3, 3)}
+
+
+def test_top_sets_of_separate_groups_have_a_bound(spark):
+    # Made-up groups of 12 baskets that share no item with each other, so the most frequent items of all are in no common set.
+    rows = [(g * 100 + b, g * 100 + i) for g in range(30) for b in range(12) for i in range(6) if i == 0 or b < 10]
+    pairs = spark.createDataFrame(rows, "basket long, item long")
+    items = pairs.groupBy("item").count().withColumnRenamed("count", "n")
+    assert least_count(pairs, items, 10, 4) == 10
+    best = [(r.position, r["items"], r.n) for r in top_sets(pairs, 2, 4).where("size = 4").collect()]
+    assert sorted(best) == [(1, [0, 1, 2, 3], 10), (2, [0, 1, 2, 4], 10)]
+    assert top_sets(pairs, 2, 4, sent=0).exceptAll(top_sets(pairs, 2, 4)).count() == 0
