@@ -7,11 +7,12 @@ runs ahead can push a watermark past ratings that arrive in time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.time import utc_instant, utc_midnight
-from marquee.streaming.runner import batches, latest_per_key, run
+from marquee.operators.sessions import DAY_SECONDS
+from marquee.streaming.runner import latest_per_key, run
 
 COUNTED_DAYS = 7
 RESENT_DAYS = 14
@@ -55,45 +56,31 @@ def stream_feed_daily_counts(feed: DataFrame, state_dir: str, days: int = COUNTE
 _ROW = ("user_id", "movie_id", "rating", "ts_epoch")
 
 
-def _sendings(feed: DataFrame, days: int = RESENT_DAYS) -> DataFrame:
-    """Every row of ``feed`` with each delivery that brought it, its own included, up to ``days`` earlier."""
+def _sendings(feed: DataFrame) -> DataFrame:
+    """Number of copies of every row of ``feed`` in each delivery."""
     known = feed.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("ts_epoch").isNotNull())
-    known = known.withColumn("_no_score", F.col("rating").isNull()).na.fill(0, ["rating"])
-    columns = [*_ROW, "_no_score"]
-    now = known.select(*columns, utc_midnight("delivered_on").alias("_now")).withWatermark("_now", ORDER_SLACK)
-    then = known.select(*[F.col(c).alias(f"_{c}") for c in columns], utc_midnight("delivered_on").alias("_then"))
-    then = then.withWatermark("_then", ORDER_SLACK).dropDuplicates()
-    same = [F.col(c) == F.col(f"_{c}") for c in columns]
-    recent = (F.col("_then") <= F.col("_now")) & (F.col("_then") >= F.col("_now") - _days(days))
-    condition = recent
-    for equal in same:
-        condition = condition & equal
-    return now.join(then, condition).select(*columns, "_now", "_then")
-
-
-def _summed(sendings: DataFrame) -> DataFrame:
-    """Per row and delivery, its first delivery and its number of copies."""
-    return sendings.groupBy(*_ROW, "_no_score", "_now").agg(
-        F.min("_then").alias("_then"), F.count_if(F.col("_then") == F.col("_now")).alias("copies")
-    )
+    sent = known.withColumn("_now", utc_midnight("delivered_on")).withWatermark("_now", ORDER_SLACK)
+    return sent.groupBy(*_ROW, "_now").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def stream_resent_ratings(feed: DataFrame, state_dir: str, days: int = RESENT_DAYS) -> DataFrame:
     """Ratings that were sent again, each with the delivery that first brought it.
 
-    The stream is joined with itself: each row finds all deliveries of the
-    last ``days`` days that held a copy. The state keeps no older rows.
+    The stream counts each row's copies per delivery; the watermark frees the
+    state of past deliveries. Reading looks back from each delivery of a row
+    to those of the ``days`` days before, in one pass in order of time.
     """
-    run(_sendings(feed, days), state_dir, "append", prepare=_summed)
-    found = batches(feed.sparkSession, state_dir).groupBy(*_ROW, "_no_score", "_now")
-    found = found.agg(F.min("_then").alias("_then"), F.sum("copies").alias("copies"))
+    run(_sendings(feed), state_dir, "update")
+    found = latest_per_key(feed.sparkSession, state_dir, [*_ROW, "_now"])
+    recent = Window.partitionBy(*_ROW).orderBy(F.unix_seconds("_now")).rangeBetween(-days * DAY_SECONDS, Window.currentRow)
+    found = found.withColumn("_then", F.min("_now").over(recent))
     # Of copies that arrive together for the first time, one is not a repeat.
     again = F.col("copies") - (F.col("_then") == F.col("_now")).cast("long")
-    day = lambda c: F.date_from_unix_date(F.call_function("div", F.unix_seconds(c), F.lit(86400)).cast("int"))
+    day = lambda c: F.date_from_unix_date(F.call_function("div", F.unix_seconds(c), F.lit(DAY_SECONDS)).cast("int"))
     return found.where(again > 0).select(
         "user_id",
         "movie_id",
-        F.when(~F.col("_no_score"), F.col("rating")).alias("rating"),
+        "rating",
         "ts_epoch",
         day("_now").alias("resent_on"),
         day("_then").alias("first_sent_on"),
