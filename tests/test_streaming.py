@@ -71,6 +71,15 @@ def test_dedup_resume_emits_each_row_once(spark, data_root, scratch):
     assert as_bag(got.collect()) == as_bag(ratings.distinct().collect())
 
 
+def test_dedup_compares_with_written_rows_instead_of_memory(spark, scratch):
+    rows = [(1, 8, None, 5), (None, None, None, None), (1, 8, 4, 5)]
+    for part in (rows[:2] * 2, rows, rows[::-1]):
+        spark.createDataFrame(part, "user_id long, movie_id long, rating int, ts_epoch long").write.mode("append").parquet(f"{scratch}/in")
+        got = streams.stream_dedup_ratings(read_stream(spark, f"{scratch}/in", "ratings", 1), f"{scratch}/state")
+    assert as_bag(got.collect()) == as_bag(rows)
+    assert not os.path.exists(f"{scratch}/state/checkpoint/state")
+
+
 def _sessions_by_hand(rows, gap=1800):
     by_user = {}
     for user, ts in rows:
