@@ -9,9 +9,10 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators.frequent_sets import least_count, top_sets
-from marquee.operators.overlap import top_overlaps
+from marquee.operators.overlap import _SENT, _sender, top_overlaps
 from marquee.operators.runs import cut_into_runs
 from marquee.plans.lockstep import lockstep_raters
 from marquee.plans.opinions import rating_shifts_per_movie
@@ -76,6 +77,12 @@ def test_overlaps_do_not_depend_on_how_the_work_is_cut(spark, cell_work, part_me
     assert top_overlaps(df.limit(0), 4).count() == 0
 
 
+def test_an_entry_is_sent_once_per_group_however_long_its_basket(spark):
+    baskets = spark.createDataFrame([(list(range(300)),), (list(range(0, 300, 3)),)], "basket array<int>")
+    sent = baskets.mapInPandas(_sender(4), _SENT)
+    assert sent.agg(F.sum(F.length("entries"))).first()[0] == 4 * 4 * 400
+
+
 @pytest.mark.parametrize("items, baskets, share", [(25, 40, 0.5), (9, 200, 0.4), (5, 3, 0.6), (3, 9, 0.9)])
 def test_top_sets_are_those_of_a_full_count(spark, items, baskets, share):
     random.seed(items)
