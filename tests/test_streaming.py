@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 import shutil
 
 from pyspark.sql import functions as F
@@ -80,6 +81,19 @@ def test_dedup_compares_with_written_rows_instead_of_memory(spark, scratch):
     assert not os.path.exists(f"{scratch}/state/checkpoint/state")
 
 
+def test_weekly_windows_are_summed_in_as_many_tasks_as_the_daily_counts_need(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "SPREAD_ROWS", 10)
+    rows = [(1, movie, 5, 86400 * day) for movie in range(5) for day in range(8)]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts_epoch long").write.parquet(f"{scratch}/in")
+    got = streams.stream_weekly_trending_sliding(read_stream(spark, f"{scratch}/in", "ratings"), f"{scratch}/state")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(movie_id#\d+L, 4\)", plan)
+    assert not re.search(r"hashpartitioning\(window_start#\d+, movie_id", plan)
+    want = [(start, k + 1, k, min(start + 7, 8) - max(start, 0)) for start in range(-6, 8) for k in range(3)]
+    seen = got.select((F.unix_seconds("window_start") / 86400).cast("int"), "position", "movie_id", "n_ratings")
+    assert as_bag(seen.collect()) == as_bag(want)
+
+
 def _sessions_by_hand(rows, gap=1800):
     by_user = {}
     for user, ts in rows:
