@@ -18,6 +18,17 @@ def _close(seconds: int) -> Column:
     return F.abs(F.col("ts_epoch") - F.col("_ts")) <= seconds
 
 
+def _span(at: Column, seconds: int) -> Column:
+    return F.call_function("div", at, F.lit(4 * max(seconds, 1)))
+
+
+def _near_spans(seconds: int) -> Column:
+    """The spans of all times close to ``ts_epoch``: mostly its own alone, as spans are long beside ``seconds``."""
+    earliest = F.coalesce(F.try_subtract("ts_epoch", F.lit(seconds)), F.lit(-(2**63)))
+    latest = F.coalesce(F.try_add("ts_epoch", F.lit(seconds)), F.lit(2**63 - 1))
+    return F.array_distinct(F.array(_span(earliest, seconds), _span(latest, seconds)))
+
+
 def lockstep_raters(ratings: DataFrame, seconds: int = WITHIN_SECONDS, least: int = LEAST_MOVIES) -> DataFrame:
     """Pairs of users who agree on at least ``least`` movies, and on how many.
 
@@ -35,12 +46,10 @@ def lockstep_raters(ratings: DataFrame, seconds: int = WITHIN_SECONDS, least: in
     rows = split_join(rows, popular, "movie_id").withColumn("_common", F.dense_rank().over(order) < least).drop("_n")
     rows = materialise(rows)
 
-    # Times that are close fall into the same span of time or into neighbouring ones.
-    span = F.call_function("div", F.col("ts_epoch"), F.lit(max(seconds, 1)))
-    other = rows.select(*[F.col(c).alias(f"_{c}") for c in ("user_id", "ts_epoch", "_common")], "movie_id", "rating", span.alias("_at"))
+    other = rows.select(*[F.col(c).alias(f"_{c}") for c in ("user_id", "ts_epoch", "_common")], "movie_id", "rating", _near_spans(seconds).alias("_at"))
     other = other.withColumnsRenamed({"_user_id": "other_user_id", "_ts_epoch": "_ts"})
-    near = other.where(~F.col("__common")).withColumn("_span", F.explode(F.array(F.col("_at") - 1, F.col("_at"), F.col("_at") + 1)))
-    rare = rows.where(~F.col("_common")).withColumn("_span", span)
+    near = other.where(~F.col("__common")).withColumn("_span", F.explode("_at")).drop("_at")
+    rare = rows.where(~F.col("_common")).withColumn("_span", _span(F.col("ts_epoch"), seconds))
     agreed = rare.join(near, ["movie_id", "rating", "_span"]).where((F.col("user_id") < F.col("other_user_id")) & _close(seconds))
     agreed = materialise(agreed.select(*_SIDES, "movie_id").distinct())
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators.frequent_sets import least_count, top_sets
 from marquee.operators.overlap import _SENT, _sender, top_overlaps
 from marquee.operators.runs import cut_into_runs
-from marquee.plans.lockstep import lockstep_raters
+from marquee.plans.lockstep import _near_spans, _span, lockstep_raters
 from marquee.plans.opinions import rating_shifts_per_movie
 
 RATINGS = "user_id long, movie_id long, rating int, ts_epoch long"
@@ -97,6 +97,15 @@ def test_top_sets_are_those_of_a_full_count(spark, items, baskets, share):
     assert Counter((r.size, r.position, tuple(r["items"]), r.n) for r in top_sets(df, 6, 4).collect()) == want
 
 
+@pytest.mark.parametrize("seconds", [0, 1, 7])
+def test_close_times_share_a_span_and_few_rows_have_two(spark, seconds):
+    times = [*range(-200, 200), 2**63 - 1, 2**63 - 2, -(2**63)]
+    df = spark.createDataFrame([(t,) for t in times], "ts_epoch long")
+    rows = df.select("ts_epoch", _span(F.col("ts_epoch"), seconds).alias("at"), _near_spans(seconds).alias("near")).collect()
+    assert all(a.at in b.near for a in rows for b in rows if abs(a.ts_epoch - b.ts_epoch) <= seconds)
+    assert sum(len(r.near) for r in rows) <= 1.6 * len(rows)
+
+
 def test_users_in_lockstep_are_found_and_ordinary_ones_are_not(spark):
     # Made-up users: 1 to 3 are a ring; everyone rates movie 8 at one absurd time; 50 and 51 agree twice only.
     rows = [(u, m, 5, 1000 * m + 100 * u) for u in (1, 2, 3) for m in (1, 2, 8)]
