@@ -10,6 +10,8 @@ never per rating).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from marquee.functions.time import utc_instant
 
 SESSION_GAP_SECONDS = 1800
 DAY_SECONDS = 86400
+# Ratings that one task sorts into sessions; a stream has its own fixed number of tasks.
+SORTED_ROWS = 500_000
 
 
 def session_pieces(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -24,11 +28,14 @@ def session_pieces(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
 
     Grouping by user and day spreads a user who holds a large share of all
     rows over as many tasks as it has active days; ``stitch_sessions`` joins
-    the pieces of a session that crosses midnight.
+    the pieces of a session that crosses midnight. Rows are shuffled before
+    they are sorted into sessions, so no task sorts a whole input split.
     """
     timed = ratings.where(F.col("user_id").isNotNull() & F.col("ts_epoch").isNotNull()).withColumn(
         "day", F.floor(F.col("ts_epoch") / F.lit(DAY_SECONDS))
     )
+    tasks = [] if ratings.isStreaming else [max(math.ceil(timed.count() / SORTED_ROWS), 1)]
+    timed = timed.select("user_id", "day", "ts_epoch").repartition(*tasks, "user_id", "day")
     pieces = timed.groupBy(
         "user_id", "day", F.session_window(utc_instant("ts_epoch"), f"{gap_seconds} seconds").alias("s")
     ).agg(

@@ -124,6 +124,22 @@ def test_sessions_resume_merge_late_rows(spark, data_root, scratch):
     assert as_bag(seconds.collect()) == as_bag(want)
 
 
+def test_sessions_are_sorted_after_the_shuffle_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    from marquee.operators import sessions
+
+    monkeypatch.setattr(sessions, "SORTED_ROWS", 10)
+    rows = [(user, 1, 5, 86400 * day) for user in range(5) for day in range(7)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts_epoch long")
+    ratings.write.parquet(f"{scratch}/in")
+    query = runner.start(sessions.session_pieces(read_stream(spark, f"{scratch}/in", "ratings")), f"{scratch}/state", "complete")
+    query.awaitTermination()
+    batch = sessions.session_pieces(ratings)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+L, day#\d+L, 4\)", batch)
+    # The plan's text starts with the last step.
+    for plan in (query._jsq.explainInternal(False), batch):
+        assert plan.count("Exchange ") == 1 and 0 < plan.rindex("Sort ") < plan.index("Exchange ")
+
+
 def test_most_rated_running_matches_batch(spark, data_root, scratch):
     ratings, got = _run_in_two_steps(spark, data_root, scratch, streams.stream_most_rated_running)
     counts = ratings.where("movie_id IS NOT NULL").groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
