@@ -3,7 +3,8 @@
 Each user has a leniency and each movie a deviation from the mean, both kept
 small by a penalty. Eliminating the users leaves one linear equation per
 movie, solved by preconditioned conjugate gradients. Alternating between users
-and movies would need hundreds of passes where both have many ratings.
+and movies would need hundreds of passes where both have many ratings. The
+ratings stay in place during all passes.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.model import pair_sums, valid_scores
-from marquee.operators.skew import split_join
+from marquee.operators.grid import grid_of, part_of, parts_for, send, sums_over_ratings, with_sums
+from marquee.operators.model import valid_scores
 from marquee.sources.storage import materialise
 
 PENALTY = 5.0
@@ -21,11 +22,8 @@ TOLERANCE = 1e-4
 MOST_PASSES = 200
 
 
-def _through_users(pairs: DataFrame, value: Column, penalty: float) -> DataFrame:
-    """For each movie, the sum over its ratings of their user's shrunken mean of ``value``, as column ``back``."""
-    per_user = pairs.groupBy("user_id").agg((F.sum(value) / (F.sum("n") + F.lit(penalty))).alias("mean"))
-    joined = split_join(pairs.select("user_id", "movie_id", "n"), per_user, "user_id")
-    return joined.groupBy("movie_id").agg(F.sum(F.col("n") * F.col("mean")).alias("back"))
+def _counted(rows: DataFrame, key: str) -> DataFrame:
+    return materialise(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("double").alias("total")))
 
 
 def leniency_adjusted_scores(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
@@ -38,15 +36,25 @@ def leniency_adjusted_scores(ratings: DataFrame, penalty: float = PENALTY, toler
     """
     if penalty <= 0 or tolerance <= 0:
         raise ValueError("penalty and tolerance must be above zero")
-    pairs = materialise(pair_sums(valid_scores(ratings)))
-    totals = pairs.agg(F.sum("total").alias("total"), F.sum("n").alias("n")).first()
+    rows = valid_scores(ratings)
+    users, movies = _counted(rows, "user_id"), _counted(rows, "movie_id")
+    totals = movies.agg(F.sum("total").alias("total"), F.sum("n").alias("n")).first()
     mean = totals.total / totals.n if totals.n else 0.0
+    parts = parts_for(totals.n or 0)
+    users, movies = users.withColumn("part", part_of("user_id", parts)), movies.withColumn("part", part_of("movie_id", parts))
+    grid = grid_of(rows, users, movies, parts)
+
+    def through_users(rated: DataFrame, value: Column, state: DataFrame) -> DataFrame:
+        """``state`` with ``back``: for each movie, the sum over its ratings of their user's shrunken ``value``."""
+        shrunken = rated.withColumn("mean", value / (F.col("n") + F.lit(penalty)))
+        sent = send(shrunken, "users", "user_id", "mean", parts)
+        return with_sums(state, sums_over_ratings(grid, sent, "movies", parts), "movie_id", "back")
+
     above = F.col("total") - F.col("n") * F.lit(mean)
-    movies = pairs.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     # The residual of b = 0; x is the solution so far, r its residual and p the direction of the next step.
     state = materialise(
-        movies.join(_through_users(pairs, above, penalty), "movie_id")
-        .select("movie_id", "n", "total", F.lit(0.0).alias("x"), (above - F.col("back")).alias("r"))
+        through_users(users, above, movies)
+        .select("part", "movie_id", "n", "total", F.lit(0.0).alias("x"), (above - F.col("back")).alias("r"))
         .withColumn("p", F.col("r") / (F.col("n") + F.lit(penalty)))
     )
     scaled = F.col("r") * F.col("r") / (F.col("n") + F.lit(penalty))
@@ -55,17 +63,19 @@ def leniency_adjusted_scores(ratings: DataFrame, penalty: float = PENALTY, toler
     # The equations' least eigenvalue is at least the penalty, so this bounds the error of every b.
     while (size.r2 or 0.0) ** 0.5 > penalty * tolerance:
         if passes == MOST_PASSES:
+            grid.unpersist()
             raise RuntimeError(f"scores are not within {tolerance} after {passes} passes; allow a larger tolerance")
         passes += 1
-        directed = split_join(pairs, state.select("movie_id", "p"), "movie_id")
-        back = _through_users(directed, F.col("n") * F.col("p"), penalty)
+        directed = sums_over_ratings(grid, send(state, "movies", "movie_id", "p", parts), "users", parts)
         image = (F.col("n") + F.lit(penalty)) * F.col("p") - F.col("back")
-        moved = materialise(state.join(back, "movie_id").withColumn("image", image).drop("back"))
+        moved = through_users(with_sums(users, directed, "user_id", "sum"), F.col("sum"), state)
+        moved = materialise(moved.withColumn("image", image).drop("back"))
         step = size.rz / moved.agg(F.sum(F.col("p") * F.col("image"))).first()[0]
         moved = moved.withColumns({"x": F.col("x") + F.lit(step) * F.col("p"), "r": F.col("r") - F.lit(step) * F.col("image")})
         before, size = size, moved.agg(F.sum(F.col("r") * F.col("r")).alias("r2"), F.sum(scaled).alias("rz")).first()
         turn = F.col("r") / (F.col("n") + F.lit(penalty)) + F.lit(size.rz / before.rz) * F.col("p")
         state = moved.withColumn("p", turn).drop("image")
+    grid.unpersist()
     return state.select(
         "movie_id",
         F.col("n").alias("n_ratings"),
