@@ -11,6 +11,9 @@ from marquee.sources.storage import materialise
 WITHIN_SECONDS = 300
 LEAST_MOVIES = 3
 
+# Company is searched for in spans of so many times ``seconds``: one rating in 50 is then near a border and in two spans.
+_SEARCH_SPAN = 100
+
 _SIDES = ("user_id", "other_user_id")
 
 
@@ -18,29 +21,48 @@ def _close(seconds: int) -> Column:
     return F.abs(F.col("ts_epoch") - F.col("_ts")) <= seconds
 
 
-def _span(at: Column, seconds: int) -> Column:
-    return F.call_function("div", at, F.lit(4 * max(seconds, 1)))
+def _span(at: Column, seconds: int, length: int = 4) -> Column:
+    return F.call_function("div", at, F.lit(length * max(seconds, 1)))
 
 
-def _near_spans(seconds: int) -> Column:
+def _near_spans(seconds: int, length: int = 4) -> Column:
     """The spans of all times close to ``ts_epoch``: mostly its own alone, as spans are long beside ``seconds``."""
     earliest = F.coalesce(F.try_subtract("ts_epoch", F.lit(seconds)), F.lit(-(2**63)))
     latest = F.coalesce(F.try_add("ts_epoch", F.lit(seconds)), F.lit(2**63 - 1))
-    return F.array_distinct(F.array(_span(earliest, seconds), _span(latest, seconds)))
+    return F.array_distinct(F.array(_span(earliest, seconds, length), _span(latest, seconds, length)))
+
+
+def with_company(rows: DataFrame, seconds: int) -> DataFrame:
+    """The different ``rows`` that have another one for the same movie, with the same score, at most ``seconds`` away.
+
+    Only these can make two users agree. Few ratings have such company, so one
+    shuffle of all ratings leaves little for the joins that follow.
+    """
+    spans = rows.withColumn("_span", F.explode(_near_spans(seconds, _SEARCH_SPAN)))
+    in_time = Window.partitionBy("movie_id", "rating", "_span").orderBy("ts_epoch", "user_id")
+    before = lambda name: F.lag(name).over(in_time)
+    # A repeated row follows its equal and is no company.
+    repeated = before("ts_epoch").eqNullSafe(F.col("ts_epoch")) & before("user_id").eqNullSafe(F.col("user_id"))
+    gaps = spans.withColumn("_repeated", repeated).where(~F.col("_repeated")).select(
+        *rows.columns,
+        (F.col("ts_epoch") - before("ts_epoch")).alias("_since"),
+        (F.lead("ts_epoch").over(in_time) - F.col("ts_epoch")).alias("_until"),
+    )
+    return gaps.where(F.least("_since", "_until") <= seconds).select(*rows.columns).distinct()
 
 
 def lockstep_raters(ratings: DataFrame, seconds: int = WITHIN_SECONDS, least: int = LEAST_MOVIES) -> DataFrame:
     """Pairs of users who agree on at least ``least`` movies, and on how many.
 
     Two users agree on a movie if they gave it the same score at most
-    ``seconds`` apart. Pairs are first looked for without the ``least`` - 1
-    most popular movies of each user: of the movies that a pair agrees on, the
+    ``seconds`` apart. Ratings without company drop out first. Pairs are then
+    looked for without the ``least`` - 1 most popular movies of each user: of the movies that a pair agrees on, the
     least popular is never among these. So a movie that everybody rates brings
     no pairs together; whether a pair agrees on it is looked up at the end.
     """
     if least < 1 or seconds < 0:
         raise ValueError("least must be at least 1 and seconds at least 0")
-    rows = ratings.select("user_id", "movie_id", "rating", "ts_epoch").na.drop().distinct()
+    rows = with_company(ratings.select("user_id", "movie_id", "rating", "ts_epoch").na.drop(), seconds)
     popular = rows.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy("user_id").orderBy(F.desc("_n"), "movie_id")
     rows = split_join(rows, popular, "movie_id").withColumn("_common", F.dense_rank().over(order) < least).drop("_n")

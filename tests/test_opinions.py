@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators.frequent_sets import least_count, top_sets
 from marquee.operators.overlap import _SENT, _sender, top_overlaps
 from marquee.operators.runs import cut_into_runs
-from marquee.plans.lockstep import _near_spans, _span, lockstep_raters
+from marquee.plans.lockstep import _near_spans, _span, lockstep_raters, with_company
 from marquee.plans.opinions import rating_shifts_per_movie
 
 RATINGS = "user_id long, movie_id long, rating int, ts_epoch long"
@@ -115,6 +115,29 @@ def test_users_in_lockstep_are_found_and_ordinary_ones_are_not(spark):
     assert {tuple(r) for r in got} == {(1, 2, 3), (1, 3, 3), (2, 3, 3)}
 
 
+def test_only_ratings_with_company_are_kept(spark):
+    # Made-up times at both sides of the borders of spans, and at the ends of the range.
+    ends = [(1, 1, 5, 2**63 - 1), (2, 1, 5, 2**63 - 300), (3, 1, 5, -(2**63)), (4, 1, 5, -(2**63) + 301)]
+    near = [(1, 2, 5, 29_990), (2, 2, 5, 30_290), (1, 3, 5, -30_100), (2, 3, 5, -29_900), (1, 4, 5, -150), (2, 4, 5, 150)]
+    alone = [(1, 5, 5, 29_990), (2, 5, 5, 30_291), (1, 6, 5, 0), (2, 6, 4, 0), (3, 7, 5, 0)]
+    rows = spark.createDataFrame((ends + near + alone) * 2, RATINGS)
+    assert sorted(map(tuple, with_company(rows, 300).collect())) == sorted(ends[:2] + near)
+
+
+@pytest.mark.parametrize("seconds, least", [(0, 1), (30, 2), (300, 3)])
+def test_lockstep_is_that_of_comparing_all_ratings(spark, seconds, least):
+    random.seed(seconds)
+    pick = lambda values: random.choice([*values, None]) if random.random() < 0.1 else random.choice(values)
+    # Made-up ratings, many at nearly the same time, some repeated or with nulls.
+    rows = [(pick(range(12)), pick(range(9)), pick([4, 5]), pick(range(0, 60_000, 75))) for _ in range(1500)]
+    rows += rows[:200] + [(None,) * 4]
+    whole = sorted({r for r in rows if None not in r})
+    agreed = {(a[0], b[0], a[1]) for a in whole for b in whole if a[0] < b[0] and a[1:3] == b[1:3] and abs(a[3] - b[3]) <= seconds}
+    counts = Counter(pair[:2] for pair in agreed)
+    got = lockstep_raters(spark.createDataFrame(rows, RATINGS), seconds, least).collect()
+    assert sorted(map(tuple, got)) == sorted((*pair, n) for pair, n in counts.items() if n >= least)
+
+
 def test_top_sets_of_separate_groups_have_a_bound(spark):
     # Made-up groups of 12 baskets that share no item with each other, so the most frequent items of all are in no common set.
     rows = [(g * 100 + b, g * 100 + i) for g in range(30) for b in range(12) for i in range(6) if i == 0 or b < 10]
