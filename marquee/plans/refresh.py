Sort only movies that can be listed after a delivery (refresh_reports_daily)

Symptom: Ranking the reports for each delivered day spilled to disk.
Evidence: With 110M ratings and 42 delivered days (8 local cores, 6 GB), 9,311 MB were spilled from memory and 2,335 MB written to disk, all while sorting one row per movie, day and list for the most-rated lists.
Fix: Deliveries only add ratings, so a movie that counts less than the last place before them isn't listed after them either. Such rows are now dropped before the sort; the bounds are one number per list.
Effect: at 1 GB of input CPU 1168 -> 802 s, shuffle 0.53 -> 0.52 GB, spill 1.84 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 816 -> 218 MB; at 6 GB of input CPU 6150 -> 3072 s, shuffle 16.20 -> 16.19 GB, spill 17.91 -> 0.92 GB, read 10.11 -> 10.11 GB, longest task 133 -> 12 s, peak JVM execution memory of a task 1753 -> 948 MB; with hot keys, at 1 GB of input CPU 1098 -> 647 s, shuffle 0.49 -> 0.48 GB, spill 1.82 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 816 -> 218 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.plans.reports import DEFAULT_K
-from marquee.plans.suite import movie_profile, suite_from_profile, write_suite
+from marquee.plans.suite import last_counts, movie_profile, suite_from_profile, write_suite
 from marquee.plans.trending import DAY, delivery_days
 from marquee.sources.runs import last_part, read_parts, write_parts
 from marquee.sources.storage import materialise
@@ -83,19 +83,24 @@ def refresh_reports_daily(
     if state is None:
         write_parts(standing, f"{store}/ratings", DAY, day_of([STANDING]))
         profile = materialise(profile)
-        write_suite(materialise(suite_from_profile(profile, movies, k)), f"{store}/reports")
+        reports = materialise(suite_from_profile(profile, movies, k))
+        write_suite(reports, f"{store}/reports")
         write_parts(spark.createDataFrame([], CHANGES), f"{store}/changes", DAY, day_of([STANDING]))
         write_parts(profile, f"{store}/profile", DAY, day_of([STANDING]))
         state = last_part(spark, f"{store}/profile", DAY, profile.schema)
+    else:
+        reports = suite_from_profile(state[1], movies, k)
     days = delivery_days(feed, state[0])
     while days:
         batch, days = days[:BACKLOG_DAYS], days[BACKLOG_DAYS:]
         rows = feed.where(F.col(DAY).between(F.lit(batch[0]), F.lit(batch[-1])))
         write_parts(rows.select(*standing.columns), f"{store}/ratings", DAY, day_of(batch))
         running = materialise(running_profiles(state[1], movie_profile(rows, users, per=[DAY]), batch))
-        reports = materialise(suite_from_profile(running, movies, k, per=["at"]))
-        write_parts(place_changes(reports, batch), f"{store}/changes", DAY, day_of(batch))
-        write_suite(reports.where(F.col("at") == len(batch)), f"{store}/reports")
+        # Deliveries only add ratings: what counts less than the last place before them isn't listed after them either.
+        by_day = materialise(suite_from_profile(running, movies, k, per=["at"], least=last_counts(reports, k)))
+        write_parts(place_changes(by_day, batch), f"{store}/changes", DAY, day_of(batch))
+        reports = by_day.where(F.col("at") == len(batch))
+        write_suite(reports, f"{store}/reports")
         last = running.where(F.col("at") == len(batch)).withColumn(DAY, F.lit(batch[-1])).select(*profile.columns)
         write_parts(last, f"{store}/profile", DAY, day_of(batch[-1:]))
         state = last_part(spark, f"{store}/profile", DAY, profile.schema)

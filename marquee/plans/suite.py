@@ -15,7 +15,7 @@ and rankings only: all of them share the users and movies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
@@ -120,6 +120,21 @@ def _labelled(df: DataFrame, output: Column, scope: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
+def last_counts(reports: DataFrame, k: int) -> dict[str, int]:
+    """The count in the last place of each most-rated list that has all its ``k`` places filled."""
+    lists = reports.where(F.col("output") != BEST_RATED).groupBy("output")
+    found = lists.agg(F.count(F.lit(1)).alias("places"), F.min("n_ratings").alias("least"))
+    return {row["output"]: row["least"] for row in found.where(F.col("places") >= k).collect()}
+
+
+def _least(name_of: Column, least: Mapping[str, int]) -> Column:
+    """The count that ``least`` gives for a row's name, 1 for other names."""
+    bound = F.lit(1)
+    for name, count in least.items():
+        bound = F.when(name_of == F.lit(name), F.lit(count)).otherwise(bound)
+    return bound
+
+
 def suite_from_profile(
     profile: DataFrame,
     movies: DataFrame,
@@ -128,9 +143,15 @@ def suite_from_profile(
     genres: Sequence[str] = GENRES,
     scope: Sequence[str] = (),
     per: Sequence[str] = (),
+    least: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Rank the per-movie profile into the 24 labelled report outputs."""
+    """Rank the per-movie profile into the 24 labelled report outputs.
+
+    ``least`` may name, for most-rated outputs, a count that every listed movie
+    is known to reach; movies below it are then not sorted.
+    """
     check_k(k)
+    least = least or {}
     groups = [*scope, *per]
     per_title = profile.join(weighted_movies(movies, scope=scope), [*scope, "movie_id"])
     w = F.col(WEIGHT)
@@ -155,13 +176,17 @@ def suite_from_profile(
             F.array(*[F.struct(F.lit(name).alias("output"), (F.col(c) * w).alias("n_ratings")) for name, c in segments])
         ).alias("s"),
     ).select(*groups, "movie_id", "title", "s.output", "s.n_ratings")
-    counted = top_k(stacked.where(F.col("n_ratings") > 0), k, count_order(), by=[*groups, "output"])
+    in_segments = {name: least[name] for name, _ in segments if name in least}
+    reached = stacked.where(F.col("n_ratings") >= _least(F.col("output"), in_segments))
+    counted = top_k(reached, k, count_order(), by=[*groups, "output"])
     parts.append(_labelled(counted, F.col("output"), groups))
 
     per_genre = profile.where(F.col("n_joined") > 0).join(
         weighted_genres(movies, list(genres), scope=scope), [*scope, "movie_id"]
     )
     genre_counts = per_genre.select(*groups, "genre", "movie_id", "title", (F.col("n_joined") * w).alias("n_ratings"))
+    in_genres = {genre: least[GENRE_PREFIX + genre] for genre in genres if GENRE_PREFIX + genre in least}
+    genre_counts = genre_counts.where(F.col("n_ratings") >= _least(F.col("genre"), in_genres))
     ranked = top_k(genre_counts, k, [F.col("n_ratings").desc()], by=[*groups, "genre"], ties=True, rank_col="rank")
     parts.append(_labelled(ranked, F.concat(F.lit(GENRE_PREFIX), F.col("genre")), groups))
 

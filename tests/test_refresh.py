@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import refresh, trending
-from marquee.plans.suite import output_names, report_suite
-from marquee.schema import RATING_FEED
+from marquee.plans.suite import AGE_BAND, GENRE_PREFIX, MALE, last_counts, movie_profile, output_names, report_suite
+from marquee.plans.suite import suite_from_profile
+from marquee.schema import MOVIES, RATING_FEED, RATINGS, USERS
 from marquee.sources.runs import read_parts
 from marquee.sources.tables import load_tables, read_table
 
@@ -48,6 +49,22 @@ def test_changes_lead_from_the_first_reports_to_the_last(spark, data_root, scrat
     assert as_bag(held.collect()) == as_bag(ratings.unionByName(feed.drop("delivered_on")).collect())
 
 
+@pytest.mark.parametrize("k", [0, 1, 2, 3, 9])
+def test_lists_after_a_delivery_need_only_movies_that_reach_their_last_places(spark, k):
+    users = spark.createDataFrame([(1, "M", 18, 7, "1"), (1, "M", 18, 7, "1"), (2, "F", 25, 7, "2"), (None, "M", 18, 7, "3")], USERS)
+    # Movie 2 comes twice, movie 3 with two titles; movies 4 and 5 tie.
+    titles = [(1, "A", "Drama"), (2, "B", "Drama|Drama"), (2, "B", "Drama"), (3, None, "Drama"), (3, "C", None), (4, "D", "Drama"), (5, "E", "Drama")]
+    movies = spark.createDataFrame([*titles, (None, "F", "Drama")], MOVIES)
+    rated = lambda counts: [(user, movie, 5, 0) for movie, n in counts.items() for user in (1, 2, None)[: 1 + n % 3] for _ in range(n)]
+    before, added = (spark.createDataFrame(rated(n), RATINGS) for n in ({1: 7, 2: 1, 3: 3, 4: 2, 5: 2, None: 9}, {4: 1, 5: 7, 3: 1}))
+    first, after = (movie_profile(r, users) for r in (before, before.unionByName(added)))
+    least = last_counts(suite_from_profile(first, movies, k), k)
+    if k == 2:
+        assert [least[name] for name in (AGE_BAND, MALE, GENRE_PREFIX + "Drama")] == [6, 6, 9]
+    with_least = suite_from_profile(after, movies, k, threshold=0, least=least)
+    assert as_bag(with_least.collect()) == as_bag(suite_from_profile(after, movies, k, threshold=0).collect())
+
+
 def _feed(spark, rows):
     return spark.createDataFrame([(dt.date(2024, 1, day), 1, movie, 5, 0) for day, movie in rows], RATING_FEED)
 
